@@ -78,6 +78,19 @@ RAW_KEYS: dict[str, str] = {
 }
 
 
+def stream_path(path: str) -> str:
+    """A path the streaming file source accepts for a table file or folder.
+
+    The file source takes a plain path as its partition base, which fails for
+    a single file; a one-alternative glob ``{name}`` matches exactly the same
+    path and leaves the base at the parent folder. Globs pass unchanged.
+    """
+    if any(ch in path for ch in "{}[]*?"):
+        return path
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/{{{name}}}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
