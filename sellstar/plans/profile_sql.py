@@ -28,6 +28,7 @@ NULL_REPORT_SQL = "SELECT * FROM (" + _union(
 COLUMN_PROFILE_SQL = _union(
     [
         f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+        f"'{f.dataType.simpleString()}' AS data_type, {str(f.nullable).lower()} AS nullable, "
         f"COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
         f"coalesce(round(100.0 * COUNT(*) FILTER (WHERE {f.name} IS NULL) / NULLIF(COUNT(*), 0), 2), 0)"
         f" AS null_pct, COUNT(DISTINCT {f.name}) AS distinct_count, "

@@ -26,6 +26,8 @@ def csv_reader(spark: SparkSession, schema: StructType, multiline: bool = False)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
         .option("timestampFormat", LOADED_AT_FORMAT)
@@ -74,6 +76,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", LOADED_AT_FORMAT)
         .csv(path)
     )

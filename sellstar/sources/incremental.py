@@ -30,6 +30,8 @@ def load_new_files(
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", LOADED_AT_FORMAT)
         .option("recursiveFileLookup", True)
     )
