@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellstar.functions.money import MONEY, MONEY_TOTAL, money_sum, ratio
-from sellstar.operators.quantiles import approx_cut_points, lower_cut_points
+from sellstar.operators.quantiles import approx_cut_points, lower_cut_points_many
 
 RFM_PROBS = [0.2, 0.4, 0.6, 0.8]
 
@@ -159,7 +159,7 @@ def customer_facts(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFram
     customer rows) attaches its facts to each of them.
     """
     per_order = fact_orders.groupBy("customer_key", "order_key").agg(
-        F.max("date_key").alias("last_date_key"),
+        F.max(F.to_date("date_key", "yyyyMMdd")).alias("last_date"),
         F.sum("total_sale_amount").alias("spend"),
     )
     people = dim_customers.select("customer_key", "customer_unique_id").distinct()
@@ -179,7 +179,7 @@ def rfm_metrics(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
         customer_facts(fact_orders, dim_customers)
         .groupBy("customer_unique_id")
         .agg(
-            F.to_date(F.max("last_date_key"), "yyyyMMdd").alias("last_purchase_date"),
+            F.max("last_date").alias("last_purchase_date"),
             F.count_distinct("order_key").alias("frequency"),
             F.sum("spend").cast(MONEY_TOTAL).alias("monetary"),
         )
@@ -193,17 +193,27 @@ def rfm_metrics(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     )
 
 
+RFM_COLUMNS = (("recency_days", "r"), ("frequency", "f"), ("monetary", "m"))
+
+
 def rfm_cut_points(metrics: DataFrame, exact: bool = True) -> DataFrame:
-    """One row with the quintile cut points of recency, frequency and spend."""
-    cut = lower_cut_points if exact else approx_cut_points
-    parts = []
-    for col, prefix in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
-        one = cut(metrics, col, RFM_PROBS)
-        parts.append(one.select(*[F.col(c).alias(f"{prefix}_{c}") for c in one.columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    """One row with the quintile cut points of recency, frequency and spend,
+    named ``r_cut_1 .. m_cut_4``."""
+    cols = [c for c, _ in RFM_COLUMNS]
+    if exact:
+        cuts = lower_cut_points_many(metrics, cols, RFM_PROBS)
+    else:
+        parts = [approx_cut_points(metrics, c, RFM_PROBS) for c in cols]
+        cuts = parts[0].select(*[F.col(x).alias(f"{cols[0]}_{x}") for x in parts[0].columns])
+        for c, part in zip(cols[1:], parts[1:]):
+            cuts = cuts.crossJoin(part.select(*[F.col(x).alias(f"{c}_{x}") for x in part.columns]))
+    return cuts.select(
+        *[
+            F.col(f"{c}_cut_{i + 1}").alias(f"{prefix}_cut_{i + 1}")
+            for c, prefix in RFM_COLUMNS
+            for i in range(len(RFM_PROBS))
+        ]
+    )
 
 
 def _above(value: str, prefix: str) -> Column:
@@ -218,12 +228,18 @@ def _above(value: str, prefix: str) -> Column:
     return total
 
 
-def rfm_segments(metrics: DataFrame, cut_points: DataFrame | None = None) -> DataFrame:
+def rfm_segments(
+    metrics: DataFrame, cut_points: DataFrame | None = None, materialize: bool = True
+) -> DataFrame:
     """Scores 1-5 per metric from the cut points, then the first matching segment.
 
     The cut points are one row, broadcast next to every person; equal values
-    always get equal scores.
+    always get equal scores. With ``materialize`` the per-person metrics are
+    checkpointed to the shared checkpoint folder first, so the fact-customer
+    aggregation behind them runs once rather than once per use.
     """
+    if materialize and cut_points is None:
+        metrics = metrics.checkpoint(eager=True)
     cuts = cut_points if cut_points is not None else rfm_cut_points(metrics)
     scored = metrics.crossJoin(F.broadcast(cuts)).select(
         "customer_unique_id",

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellstar.operators.quantiles import bucket_bounds, count_below
+from sellstar.operators.quantiles import bucket_bounds_many, count_below
 
 Cond = Column | str | None
 
@@ -478,7 +478,8 @@ def distinct_count_other_table(
 
 def previous_in_order(
     df: DataFrame, value_col: str, sort_col: str, group_by: Sequence[str] | None = None,
-    buckets: int = 64,
+    buckets: int = 256,
+    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Attach ``previous_value``: the value of the preceding row by ``sort_col``
     within each group (NULL for a group's first row).
@@ -490,7 +491,9 @@ def previous_in_order(
     preceding non-empty range.
     """
     keys = list(group_by or [])
-    bounds = bucket_bounds(df.where(F.col(sort_col).isNotNull()), sort_col, buckets)
+    bounds = bucket_bounds_many(
+        df.where(F.col(sort_col).isNotNull()), [sort_col], buckets, rows_per_bucket
+    )[sort_col]
     typ = df.schema[sort_col].dataType
     lit_bounds = [F.lit(b).cast(typ) for b in bounds]
     rows = df.withColumn(

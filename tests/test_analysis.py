@@ -70,3 +70,22 @@ def test_approx_monthly_buyers_close_to_exact(spark, sf001, duck001):
             assert got[month] == n
         else:
             assert abs(got[month] - n) <= 0.05 * n
+
+
+def test_exact_cut_points_same_with_many_ranges(spark, sf001, duck001):
+    from sellstar.operators.quantiles import lower_cut_points_many
+
+    metrics = analysis_jobs.rfm_metrics(spark, sf001)
+    cols = ["recency_days", "frequency", "monetary"]
+    probs = [0.2, 0.4, 0.6, 0.8]
+    one = lower_cut_points_many(metrics, cols, probs).first().asDict()
+    many = lower_cut_points_many(metrics, cols, probs, rows_per_bucket=50).first().asDict()
+    assert one == many
+    # and both equal the discrete lower quantile computed by DuckDB
+    for c in cols:
+        for i, p in enumerate(probs):
+            want = duck001.execute(
+                f"SELECT min(v) FROM (SELECT {c} AS v, cume_dist() OVER (ORDER BY {c}) AS cd "
+                f"FROM ({analysis_sql.RFM_METRICS_SQL}) WHERE {c} IS NOT NULL) WHERE cd >= {p}"
+            ).fetchone()[0]
+            assert float(one[f"{c}_cut_{i + 1}"]) == float(want)

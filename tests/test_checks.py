@@ -101,3 +101,22 @@ def test_schema_rules(spark, data_test):
          ("column_count_equal", 7), ("columns_contain", ["nope"])],
     ).collect()
     assert [(r.rule) for r in out] == ["type", "columns_contain"]
+
+
+def test_ordering_is_the_same_when_split_into_many_ranges(spark):
+    from pyspark.sql import functions as F
+
+    # made-up payments: 40 groups, shuffled sequence numbers, some repeats and NULL values
+    df = spark.range(4000).select(
+        (F.col("id") % 40).alias("g"),
+        ((F.col("id") * 7919) % 997).alias("s"),
+        F.when(F.col("id") % 13 == 0, None).otherwise((F.col("id") * 31) % 101).alias("v"),
+    )
+    whole = Q.previous_in_order(df, "v", "s", ["g"])
+    split = Q.previous_in_order(df, "v", "s", ["g"], rows_per_bucket=100)
+    key = ["g", "s", "v", "previous_value"]
+    # rows with equal sort keys may pair differently; compare the unambiguous rows
+    ties = df.groupBy("g", "s").count().where("count > 1").select("g", "s")
+    a = whole.join(ties, ["g", "s"], "left_anti").select(*key)
+    b = split.join(ties, ["g", "s"], "left_anti").select(*key)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
