@@ -355,7 +355,6 @@ def approx_monthly_buyers(
     people = dim_customers.select("customer_key", "customer_unique_id").distinct()
     buys = (
         fact_orders.select("customer_key", month)
-        .distinct()
         .join(people, "customer_key")
         .select("month", "customer_unique_id")
     )
