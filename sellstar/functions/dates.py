@@ -98,3 +98,49 @@ def utc_to_local(col: str | Column, target_tz: str) -> Column:
 def date_key(col: str | Column) -> Column:
     """The date as 8-digit text yyyyMMdd."""
     return F.date_format(_c(col), "yyyyMMdd")
+
+
+def convert_timezone(col: str | Column, target_tz: str, source_tz: str = "UTC") -> Column:
+    """Shift a wall-clock time from ``source_tz`` to ``target_tz``.
+
+    Assumes a UTC session, where a timestamp's stored instant equals its
+    wall-clock text.
+    """
+    return F.from_utc_timestamp(F.to_utc_timestamp(_c(col), source_tz), target_tz)
+
+
+EPOCH_UNITS = {
+    "seconds": F.timestamp_seconds,
+    "milliseconds": F.timestamp_millis,
+    "microseconds": F.timestamp_micros,
+}
+
+
+def from_unixtimestamp(col: str | Column, unit: str = "seconds") -> Column:
+    """Epoch number in seconds, milliseconds or microseconds to a timestamp."""
+    if unit not in EPOCH_UNITS:
+        raise ValueError(f"unit must be one of {sorted(EPOCH_UNITS)}, got {unit!r}")
+    return EPOCH_UNITS[unit](_c(col))
+
+
+def to_unixtimestamp(col: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 UTC."""
+    return F.unix_seconds(_c(col).cast("timestamp"))
+
+
+def periods_since(col: str | Column, as_of: str | Column, period: str = "day") -> Column:
+    """Period boundaries crossed from the date in ``col`` to ``as_of``.
+
+    Both sides are truncated first, so 31 January to 1 February is one month.
+    """
+    a = F.to_date(F.lit(as_of) if isinstance(as_of, str) else as_of)
+    d = F.to_date(_c(col))
+    if period == "day":
+        return F.datediff(a, d).cast("bigint")
+    if period == "week":
+        return weeks_between(a, d)
+    if period == "month":
+        return months_between_starts(a, d)
+    if period == "year":
+        return (F.year(a) - F.year(d)).cast("bigint")
+    raise ValueError("period is day, week, month or year")

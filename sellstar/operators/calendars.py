@@ -257,6 +257,37 @@ def with_relative_periods(df: DataFrame, date_col: str, as_of: str | dt.date) ->
     )
 
 
+def relative_dates(spark: SparkSession, as_of: dt.datetime, n: int = 1) -> DataFrame:
+    """One row of reference dates around ``as_of`` (which replaces the clock):
+    today, yesterday, tomorrow, n days/weeks/months back and ahead (weeks at
+    their Sunday start, months at their first day), last and next week and
+    month with their names and numbers."""
+    now = F.lit(as_of).cast("timestamp")
+    today = F.to_date(now)
+    last_month = F.trunc(F.add_months(today, -1), "month")
+    next_month = F.trunc(F.add_months(today, 1), "month")
+    return spark.range(1).select(
+        now.alias("now"),
+        today.alias("today"),
+        F.date_sub(today, 1).alias("yesterday"),
+        F.date_add(today, 1).alias("tomorrow"),
+        F.date_sub(today, n).alias("n_days_ago"),
+        F.date_add(today, n).alias("n_days_away"),
+        D.week_start(F.date_sub(today, 7 * n)).alias("n_weeks_ago"),
+        D.week_start(F.date_add(today, 7 * n)).alias("n_weeks_away"),
+        F.trunc(F.add_months(today, -n), "month").alias("n_months_ago"),
+        F.trunc(F.add_months(today, n), "month").alias("n_months_away"),
+        F.date_sub(D.week_start(today), 7).alias("last_week"),
+        F.date_add(D.week_start(today), 7).alias("next_week"),
+        last_month.alias("last_month"),
+        next_month.alias("next_month"),
+        D.month_name(last_month).alias("last_month_name"),
+        D.month_name(next_month).alias("next_month_name"),
+        F.month(last_month).alias("last_month_number"),
+        F.month(next_month).alias("next_month_number"),
+    )
+
+
 def normalize_event_time(df: DataFrame, col: str, source_tz: str, alias_prefix: str = "purchase") -> DataFrame:
     """Local wall-clock time to UTC, epoch seconds and the nearest midnight."""
     local = F.col(col)

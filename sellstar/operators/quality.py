@@ -278,6 +278,30 @@ def distinct_count_between(
     )
 
 
+def distinct_count_equal(
+    df: DataFrame, col: str, value: int, group_by: Sequence[str] | None = None,
+    row_condition: Cond = None,
+) -> DataFrame:
+    """Groups whose distinct count differs from ``value``."""
+    return distinct_count_between(df, col, value, value, group_by, row_condition)
+
+
+def distinct_count_greater_than(
+    df: DataFrame, col: str, value: int, group_by: Sequence[str] | None = None,
+    row_condition: Cond = None,
+) -> DataFrame:
+    """Groups whose distinct count is at or below ``value``."""
+    return distinct_count_between(df, col, value + 1, None, group_by, row_condition)
+
+
+def distinct_count_less_than(
+    df: DataFrame, col: str, value: int, group_by: Sequence[str] | None = None,
+    row_condition: Cond = None,
+) -> DataFrame:
+    """Groups whose distinct count is at or above ``value``."""
+    return distinct_count_between(df, col, None, value - 1, group_by, row_condition)
+
+
 def unique_proportion_between(
     df: DataFrame, col: str, min_value=None, max_value=None,
     group_by: Sequence[str] | None = None, row_condition: Cond = None,
@@ -361,8 +385,22 @@ def multicolumn_sum(
     return aggregate_between(df, total, sum_total, sum_total, False, group_by, row_condition)
 
 
-def consistent_casing(df: DataFrame, col: str) -> DataFrame:
-    """Lower-cased forms that have more than one distinct spelling."""
+def consistent_casing(df: DataFrame, col: str, display_inconsistent_columns: bool = True) -> DataFrame:
+    """Lower-cased forms that have more than one distinct spelling.
+
+    With ``display_inconsistent_columns=False`` the result is one summary row
+    (distinct values against distinct lower-cased values) when they differ;
+    in that mode a NULL value also fails.
+    """
+    if not display_inconsistent_columns:
+        summary = df.agg(
+            F.count_distinct(col).alias("distinct_values"),
+            F.count_distinct(F.lower(col)).alias("distinct_lower"),
+            F.count_if(F.col(col).isNull()).alias("nulls"),
+        )
+        return summary.where(
+            (F.col("distinct_values") != F.col("distinct_lower")) | (F.col("nulls") > 0)
+        )
     values = df.where(F.col(col).isNotNull()).select(col).distinct()
     return (
         values.groupBy(F.lower(col).alias(f"{col}_lower"))

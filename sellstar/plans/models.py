@@ -103,3 +103,10 @@ class Models:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def register_views(self) -> list[str]:
+        """Expose the staging models as temporary views for SQL users; they
+        stay lazy and are never stored."""
+        for name in STAGING_MODELS:
+            self.model(name).createOrReplaceTempView(name)
+        return list(STAGING_MODELS)

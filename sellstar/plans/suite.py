@@ -163,8 +163,15 @@ PROJECT_SUITE: list[Check] = [
 ]
 
 
-def evaluate(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Failures per check, graded; one row per check in declaration order."""
+def evaluate(
+    models: dict[str, DataFrame], checks: list[Check], select: list[str] | None = None
+) -> DataFrame:
+    """Failures per check, graded; one row per check in declaration order.
+
+    ``select`` limits the run to the checks of the named models.
+    """
+    if select is not None:
+        checks = [c for c in checks if c.model in set(select)]
     spark = next(iter(models.values())).sparkSession
     parts: list[DataFrame] = []
     by_model: dict[str, list[tuple[int, Check]]] = {}

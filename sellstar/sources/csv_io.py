@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sellstar.sources.raw import RAW_SCHEMAS
 
@@ -34,9 +34,49 @@ def csv_reader(spark: SparkSession, schema: StructType, multiline: bool = False)
     )
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw extract (a CSV file or a folder of them) with its schema."""
-    return csv_reader(spark, RAW_SCHEMAS[table], table in MULTILINE_TABLES).csv(path)
+def read_extract(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    pattern: str | None = None,
+    modified_after: str | None = None,
+) -> DataFrame:
+    """Read one raw extract (a CSV file or a folder of them) with its schema.
+
+    ``pattern`` keeps only file names matching a glob (e.g. ``"*orders*.csv"``);
+    ``modified_after`` (``YYYY-MM-DDTHH:mm:ss``) skips files not changed since.
+    """
+    reader = csv_reader(spark, RAW_SCHEMAS[table], table in MULTILINE_TABLES)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    return reader.csv(path)
+
+
+# Columns that stay text even when they look numeric or like times: ids and
+# zip prefixes keep leading zeros, time texts keep their wall-clock form.
+TEXT_COLUMN_SUFFIXES = ("_id", "_zip_code_prefix", "_timestamp", "_date", "_at")
+
+
+def infer_extract_schema(spark: SparkSession, path: str, sample_ratio: float = 0.1) -> StructType:
+    """Infer column types from a sample of a CSV extract, keeping ids, zip
+    prefixes and time texts as strings."""
+    inferred = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", True)
+        .option("samplingRatio", sample_ratio)
+        .csv(path)
+        .schema
+    )
+    fields = []
+    for f in inferred.fields:
+        if f.name.endswith(TEXT_COLUMN_SUFFIXES) and f.name != "_loaded_at":
+            fields.append(StructField(f.name, StringType(), True))
+        else:
+            fields.append(StructField(f.name, f.dataType, True))
+    return StructType(fields)
 
 
 def ingest_extracts(

@@ -91,3 +91,27 @@ def test_date_dimension_has_36_columns(spark, sf0001):
     years = dd.agg(F.min("year_number"), F.max("year_number")).first()
     first, last = dt.date(years[0], 1, 1), dt.date(years[1], 12, 31)
     assert dd.count() == (last - first).days + 1
+
+
+def test_relative_dates_and_conversions(spark):
+    from sellstar.functions import dates as D
+
+    row = calendars.relative_dates(spark, dt.datetime(2020, 12, 1, 10, 0), n=2).first()
+    assert row.yesterday == dt.date(2020, 11, 30) and row.tomorrow == dt.date(2020, 12, 2)
+    assert row.n_weeks_ago == dt.date(2020, 11, 15) and row.last_week == dt.date(2020, 11, 22)
+    assert row.n_months_ago == dt.date(2020, 10, 1) and row.next_month_name == "Jan"
+    assert row.last_month_number == 11
+    df = spark.createDataFrame([(1623076520, dt.date(2021, 1, 31))], "e long, d date")
+    out = df.select(
+        D.from_unixtimestamp("e").alias("t"),
+        D.from_unixtimestamp(F.col("e") * 1000, "milliseconds").alias("tm"),
+        D.to_unixtimestamp(D.from_unixtimestamp("e")).alias("back"),
+        D.convert_timezone(D.from_unixtimestamp("e"), "America/Los_Angeles").alias("la"),
+        D.periods_since("d", "2021-02-01", "month").alias("months"),
+    ).first()
+    assert out.t == dt.datetime(2021, 6, 7, 14, 35, 20) == out.tm
+    assert out.back == 1623076520
+    assert out.la == dt.datetime(2021, 6, 7, 7, 35, 20)
+    assert out.months == 1
+    with pytest.raises(ValueError):
+        D.from_unixtimestamp("e", "days")

@@ -120,3 +120,12 @@ def test_ordering_is_the_same_when_split_into_many_ranges(spark):
     a = whole.join(ties, ["g", "s"], "left_anti").select(*key)
     b = split.join(ties, ["g", "s"], "left_anti").select(*key)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_distinct_count_forms_and_casing_summary(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("b", "X")], "g string, v string")
+    assert Q.distinct_count_equal(df, "v", 2, ["g"]).count() == 0
+    assert Q.distinct_count_greater_than(df, "v", 2, ["g"]).count() == 2
+    assert Q.distinct_count_less_than(df, "v", 2, ["g"]).count() == 2
+    assert Q.consistent_casing(df, "v", display_inconsistent_columns=False).count() == 1
+    assert [r.v_lower for r in Q.consistent_casing(df, "v").collect()] == ["x"]
