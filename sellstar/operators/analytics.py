@@ -277,6 +277,27 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     ).orderBy(F.desc("revenue"), "segment")
 
 
+def rfm_score_grid(segments: DataFrame) -> DataFrame:
+    """Recency score by frequency score: persons, revenue and mean spend per
+    cell, with each cell's share of persons. The 25 cells are the table behind
+    a recency-frequency heat map or bubble chart."""
+    cells = segments.groupBy("r_score", "f_score").agg(
+        F.count("*").alias("customers"),
+        F.sum("monetary").cast(MONEY_TOTAL).alias("revenue"),
+        F.round(F.avg("monetary"), 2).cast(MONEY).alias("mean_spend"),
+    )
+    return cells.select(
+        "r_score",
+        "f_score",
+        "customers",
+        ratio(F.col("customers"), F.sum("customers").over(Window.partitionBy()), 4).alias(
+            "customer_share"
+        ),
+        "revenue",
+        "mean_spend",
+    ).orderBy("r_score", "f_score")
+
+
 def repeat_purchase_stats(metrics: DataFrame) -> DataFrame:
     """Mean orders per person and the share of one-time buyers."""
     n = F.count("*")

@@ -51,6 +51,10 @@ def segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.segment_summary(rfm_segments(spark, base_dir))
 
 
+def rfm_score_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rfm_score_grid(rfm_segments(spark, base_dir))
+
+
 def repeat_purchase_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.repeat_purchase_stats(rfm_metrics(spark, base_dir))
 

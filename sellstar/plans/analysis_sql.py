@@ -128,6 +128,16 @@ SELECT segment, customers,
 FROM g
 """
 
+RFM_SCORE_GRID_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}),
+g AS (SELECT r_score, f_score, COUNT(*) AS customers, CAST(SUM(monetary) AS DECIMAL(28,2)) AS revenue,
+             CAST(round(AVG(monetary), 2) AS DECIMAL(18,2)) AS mean_spend
+      FROM s GROUP BY r_score, f_score)
+SELECT r_score, f_score, customers, round(customers / SUM(customers) OVER (), 4) AS customer_share,
+       revenue, mean_spend
+FROM g
+"""
+
 REPEAT_PURCHASE_STATS_SQL = f"""
 WITH m AS ({RFM_METRICS_SQL})
 SELECT COUNT(*) AS customers, round(AVG(frequency), 4) AS mean_frequency,

@@ -40,9 +40,14 @@ class Models:
         base_dir: str,
         calendar_first: dt.date = CALENDAR_FIRST,
         calendar_last: dt.date = CALENDAR_LAST,
+        marts_dir: str | None = None,
     ):
+        """``marts_dir``, when given, holds stored marts (one Parquet folder
+        per mart, as written by the star-schema build); marts are then read
+        from there instead of being recomputed from the raw tables."""
         self.spark = spark
         self.base_dir = base_dir
+        self.marts_dir = marts_dir
         self.raw = RawTables(spark, base_dir)
         self.calendar_first = calendar_first
         self.calendar_last = calendar_last
@@ -77,22 +82,32 @@ class Models:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
+        if self.marts_dir:
+            return self.spark.read.parquet(f"{self.marts_dir.rstrip('/')}/dim_customers")
         return marts.dim_customers(self.stg_customers)
 
     @cached_property
     def dim_products(self) -> DataFrame:
+        if self.marts_dir:
+            return self.spark.read.parquet(f"{self.marts_dir.rstrip('/')}/dim_products")
         return marts.dim_products(self.stg_products)
 
     @cached_property
     def dim_sellers(self) -> DataFrame:
+        if self.marts_dir:
+            return self.spark.read.parquet(f"{self.marts_dir.rstrip('/')}/dim_sellers")
         return marts.dim_sellers(self.stg_sellers)
 
     @cached_property
     def dim_date(self) -> DataFrame:
+        if self.marts_dir:
+            return self.spark.read.parquet(f"{self.marts_dir.rstrip('/')}/dim_date")
         return marts.dim_date(self.spark, self.calendar_first, self.calendar_last)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
+        if self.marts_dir:
+            return self.spark.read.parquet(f"{self.marts_dir.rstrip('/')}/fact_orders")
         return marts.fact_orders(self.stg_order_items, self.stg_orders)
 
     def check_calendar(self) -> None:

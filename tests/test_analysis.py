@@ -16,6 +16,7 @@ WITH_SQL = [
     "rfm_metrics",
     "rfm_segments",
     "segment_summary",
+    "rfm_score_grid",
     "repeat_purchase_stats",
     "retention_targets",
     "payments_per_order",

@@ -35,3 +35,16 @@ def test_build_star_schema_is_idempotent(spark, sf0001):
     assert first == second
     assert first["dim_date"] == 1096
     assert len(first) == 12
+
+
+def test_analytics_over_stored_marts_match_lazy_models(spark, sf0001):
+    from sellstar.operators import analytics
+    from sellstar.plans.models import Models
+
+    model_jobs.build_star_schema(spark, sf0001)
+    marts_dir = model_jobs.mart_path(spark, sf0001, "x").rsplit("/", 1)[0]
+    stored = Models(spark, sf0001, marts_dir=marts_dir)
+    lazy = Models(spark, sf0001)
+    a = analytics.monthly_sales(stored.fact_orders, stored.dim_date)
+    b = analytics.monthly_sales(lazy.fact_orders, lazy.dim_date)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
