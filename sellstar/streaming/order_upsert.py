@@ -9,14 +9,17 @@ all slices, so an older version arriving after a newer one never wins.
 
 Writes are proportional to each batch, not to the table; the read side
 reduces the slices with one aggregation on ``order_id`` (partial aggregation
-absorbs an order with many versions). ``compact`` folds the slices into one
-snapshot when they pile up.
+absorbs an order with many versions). ``compact`` folds everything landed so
+far into a snapshot tagged with the last batch it covers; reads then take the
+newest snapshot plus only the later slices (pruned by the ``batch``
+partition), so read cost stops growing with history. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from sellstar.sources.raw import stream_path
@@ -73,10 +76,44 @@ def upsert_stream(
     query.awaitTermination()
 
 
+def _snapshots(target_dir: str) -> str:
+    return f"{target_dir.rstrip('/')}/snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(_snapshots(target_dir))
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def current_orders(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current table: latest version per order id across all slices."""
-    slices = spark.read.parquet(_slices(target_dir)).drop("batch")
-    return latest_per_order(slices)
+    """The current table: latest version per order id, from the newest
+    snapshot and the slices landed after it."""
+    snapshot, upto = _latest_snapshot(spark, target_dir)
+    slices = spark.read.parquet(_slices(target_dir))
+    rows = slices.where(F.col("batch") > upto).drop("batch").select(*CURRENT_COLUMNS)
+    if snapshot is not None:
+        rows = snapshot.select(*CURRENT_COLUMNS).unionByName(rows)
+    return latest_per_order(rows)
+
+
+def compact(spark: SparkSession, target_dir: str) -> int:
+    """Write a snapshot of the current table covering every slice landed so
+    far; return the last batch id it covers. With no slice after the newest
+    snapshot there is nothing to fold and nothing is written (the new
+    snapshot's folder therefore never equals the one being read)."""
+    upto = spark.read.parquet(_slices(target_dir)).agg(F.max("batch")).first()[0]
+    _, covered = _latest_snapshot(spark, target_dir)
+    if upto is None or upto <= covered:
+        return covered
+    current = current_orders(spark, target_dir)
+    current.write.mode("overwrite").parquet(f"{_snapshots(target_dir)}/upto={upto}")
+    return upto
 
 
 def upsert_orders(

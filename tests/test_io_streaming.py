@@ -83,3 +83,25 @@ def test_stream_jobs_run_on_the_raw_tables(spark, sf0001):
     assert orders.count() == orders.select("order_id").distinct().count()
     totals = io_jobs.stream_monthly_revenue(spark, sf0001)
     assert totals.agg(F.sum("item_lines")).first()[0] == Models(spark, sf0001).stg_order_items.count()
+
+
+def test_compacted_snapshot_plus_later_slices_equals_full_history(spark, sf001):
+    from sellstar.streaming.order_upsert import compact, current_orders
+
+    raw = read_raw(spark, sf001, "raw_orders")
+    root = _scratch()
+    src, target, ckpt = f"{root}/src", f"{root}/target", f"{root}/ckpt"
+    months = sorted(r[0] for r in raw.select(F.date_format("_loaded_at", "yyyy-MM")).distinct().collect())
+    half = len(months) // 2
+    _split_by_month(spark, raw, "_loaded_at", src, months[:half])
+    upsert_orders(spark, f"{src}/*", RAW_SCHEMAS["raw_orders"], target, ckpt, 2)
+    upto = compact(spark, target)
+    assert compact(spark, target) == upto
+    _split_by_month(spark, raw, "_loaded_at", src, months[half:])
+    got = upsert_orders(spark, f"{src}/*", RAW_SCHEMAS["raw_orders"], target, ckpt, 2)
+    full = spark.read.parquet(f"{target}/slices").drop("batch")
+    from sellstar.streaming.order_upsert import latest_per_order
+
+    want = latest_per_order(full)
+    assert got.select("order_id", "_loaded_at").exceptAll(want.select("order_id", "_loaded_at")).count() == 0
+    assert got.count() == want.count() == current_orders(spark, target).count()
