@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellstar.functions.money import MONEY, MONEY_TOTAL, money_sum, ratio
+from sellstar.functions.money import MONEY, MONEY_TOTAL, count_ratio, money_mean, money_sum, ratio
 from sellstar.operators.quantiles import approx_cut_points, lower_cut_points_many
 
 RFM_PROBS = [0.2, 0.4, 0.6, 0.8]
@@ -127,9 +127,7 @@ def category_performance(
         "category_name",
         "revenue",
         "items_sold",
-        F.round(F.try_divide(F.col("price_sum"), F.col("price_n")), 2)
-        .cast(MONEY)
-        .alias("mean_price"),
+        money_mean(F.col("price_sum"), F.col("price_n")).alias("mean_price"),
         F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int").alias("revenue_rank"),
         F.rank().over(Window.orderBy(F.desc("items_sold"))).cast("int").alias("items_rank"),
     )
@@ -262,14 +260,14 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     per = segments.groupBy("segment").agg(
         F.count("*").alias("customers"),
         F.sum("monetary").cast(MONEY_TOTAL).alias("revenue"),
-        F.round(F.avg("monetary"), 2).cast(MONEY).alias("mean_spend"),
+        money_mean(F.sum("monetary"), F.count("monetary")).alias("mean_spend"),
         F.round(F.avg("recency_days"), 1).cast("double").alias("mean_recency"),
     )
     everything = Window.partitionBy()
     return per.select(
         "segment",
         "customers",
-        ratio(F.col("customers"), F.sum("customers").over(everything), 4).alias("customer_share"),
+        count_ratio(F.col("customers"), F.sum("customers").over(everything), 4).alias("customer_share"),
         "revenue",
         ratio(F.col("revenue"), F.sum("revenue").over(everything), 4).alias("revenue_share"),
         "mean_spend",
@@ -284,13 +282,13 @@ def rfm_score_grid(segments: DataFrame) -> DataFrame:
     cells = segments.groupBy("r_score", "f_score").agg(
         F.count("*").alias("customers"),
         F.sum("monetary").cast(MONEY_TOTAL).alias("revenue"),
-        F.round(F.avg("monetary"), 2).cast(MONEY).alias("mean_spend"),
+        money_mean(F.sum("monetary"), F.count("monetary")).alias("mean_spend"),
     )
     return cells.select(
         "r_score",
         "f_score",
         "customers",
-        ratio(F.col("customers"), F.sum("customers").over(Window.partitionBy()), 4).alias(
+        count_ratio(F.col("customers"), F.sum("customers").over(Window.partitionBy()), 4).alias(
             "customer_share"
         ),
         "revenue",
@@ -304,7 +302,7 @@ def repeat_purchase_stats(metrics: DataFrame) -> DataFrame:
     return metrics.agg(
         n.alias("customers"),
         F.round(F.avg("frequency"), 4).cast("double").alias("mean_frequency"),
-        ratio(F.count_if(F.col("frequency") == 1), n, 4).alias("one_time_share"),
+        count_ratio(F.count_if(F.col("frequency") == 1), n, 4).alias("one_time_share"),
         F.count_if(F.col("frequency") >= 2).alias("repeat_customers"),
     )
 

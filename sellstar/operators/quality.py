@@ -254,8 +254,8 @@ STATS = {
     "min": F.min,
     "max": F.max,
     "sum": F.sum,
-    "mean": lambda c: F.avg(c).cast("double"),
-    "stdev": lambda c: F.stddev_samp(c).cast("double"),
+    "mean": lambda c: F.avg(c.cast("double")),
+    "stdev": lambda c: F.stddev_samp(c.cast("double")),
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellstar.functions.money import MONEY_TOTAL, money_sum, ratio
+from sellstar.functions.money import MONEY_TOTAL, count_ratio, money_sum
 
 
 def revenue_reconciliation(
@@ -99,7 +99,7 @@ def late_row_report(raw_items: DataFrame, late_after_days: int = 7) -> DataFrame
             "month",
             "lines",
             "late_lines",
-            ratio(F.col("late_lines"), F.col("lines"), 4).alias("late_share"),
+            count_ratio(F.col("late_lines"), F.col("lines"), 4).alias("late_share"),
             "max_delay_days",
         )
         .orderBy("month")
