@@ -17,6 +17,27 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on a cluster
+    with ``total_cores`` task slots.
+
+    Shuffles start with enough partitions for about ``target_partition_bytes``
+    each (at least two waves of tasks) and AQE coalesces small ones and splits
+    skewed ones at run time; scans split files into pieces of the same size.
+    Apply with ``spark.conf.set(k, v)`` before running the jobs.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": SESSION_TIME_ZONE,
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

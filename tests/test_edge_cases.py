@@ -135,3 +135,12 @@ def test_empty_input(spark):
 
 def test_raw_tables_cover_every_extract():
     assert set(_rows()) == set(RAW_TABLES)
+
+
+def test_scale_settings():
+    from sellstar.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 1024**2, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
