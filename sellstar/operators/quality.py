@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from sellstar.operators.quantiles import bucket_bounds_many, count_below
 
@@ -263,10 +264,19 @@ def column_stat_between(
     df: DataFrame, col: str, stat: str, min_value=None, max_value=None, strictly: bool = False,
     group_by: Sequence[str] | None = None, row_condition: Cond = None,
 ) -> DataFrame:
-    """``stat`` is one of min, max, sum, mean, stdev (sample)."""
-    return aggregate_between(
-        df, STATS[stat](F.col(col)), min_value, max_value, strictly, group_by, row_condition
-    )
+    """``stat`` is one of min, max, sum, mean, stdev (sample).
+
+    The mean of a decimal column divides its exact sum, so ``observed`` is
+    the double nearest the true mean whatever the summation order.
+    """
+    col_type = df.schema[col].dataType
+    if stat == "mean" and isinstance(col_type, DecimalType):
+        # a 24-digit sum over a 20-digit count keeps 16 fractional digits
+        total = F.sum(col).cast(f"decimal(24,{col_type.scale})")
+        aggregate = F.try_divide(total, F.count(col).cast("decimal(20,0)")).cast("double")
+    else:
+        aggregate = STATS[stat](F.col(col))
+    return aggregate_between(df, aggregate, min_value, max_value, strictly, group_by, row_condition)
 
 
 def distinct_count_between(
