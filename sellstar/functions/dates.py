@@ -91,10 +91,6 @@ def local_to_utc(col: str | Column, source_tz: str) -> Column:
     return F.to_utc_timestamp(_c(col), source_tz)
 
 
-def utc_to_local(col: str | Column, target_tz: str) -> Column:
-    return F.from_utc_timestamp(_c(col), target_tz)
-
-
 def date_key(col: str | Column) -> Column:
     """The date as 8-digit text yyyyMMdd."""
     return F.date_format(_c(col), "yyyyMMdd")

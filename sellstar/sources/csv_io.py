@@ -121,7 +121,3 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("timestampFormat", LOADED_AT_FORMAT)
         .csv(path)
     )
-
-
-def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return csv_reader(spark, schema).csv(path)

@@ -129,3 +129,15 @@ def test_distinct_count_forms_and_casing_summary(spark):
     assert Q.distinct_count_less_than(df, "v", 2, ["g"]).count() == 2
     assert Q.consistent_casing(df, "v", display_inconsistent_columns=False).count() == 1
     assert [r.v_lower for r in Q.consistent_casing(df, "v").collect()] == ["x"]
+
+
+def test_pattern_lists_and_row_count_equal(data_test):
+    # LIKE list: 'any' fails rows matching no pattern; 'all' fails rows missing one
+    assert Q.like_patterns(data_test, "col_string_b", ["%a%", "%d%"], "any").count() == 1
+    assert Q.like_patterns(data_test, "col_string_b", ["%a%", "%b%"], "all").count() == 1
+    # negative regex list with 'any' fails only rows matching every pattern
+    assert Q.not_regex_patterns(data_test, "col_string_b", ["a", "c"], "any").count() == 2
+    assert Q.not_regex_patterns(data_test, "col_string_b", ["a", "c"], "all").count() == 3
+    assert Q.regex_patterns(data_test, "col_string_b", ["^a", "d$"], "any").count() == 1
+    assert Q.row_count_equal(data_test, 4).count() == 0
+    assert Q.row_count_equal(data_test, 2, group_by=["col_string_a"]).count() == 2

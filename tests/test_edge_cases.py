@@ -144,3 +144,17 @@ def test_scale_settings():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = scale_settings(10 * 1024**2, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_inferred_extract_schema_keeps_ids_and_times_as_text(spark, tiny):
+    from sellstar.sources.csv_io import infer_extract_schema
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_csv(tiny.raw["raw_customers"], f"{folder}/customers", single_file=True)
+    write_csv(tiny.raw["raw_order_items"], f"{folder}/items", single_file=True)
+    cust = {f.name: f.dataType.simpleString() for f in infer_extract_schema(spark, f"{folder}/customers", 1.0)}
+    items = {f.name: f.dataType.simpleString() for f in infer_extract_schema(spark, f"{folder}/items", 1.0)}
+    assert cust["customer_zip_code_prefix"] == "string" and cust["customer_id"] == "string"
+    assert items["shipping_limit_date"] == "string" and items["price"] == "double"
+    # every *_id column is treated as an identifier and kept as text
+    assert items["order_item_id"] == "string"
