@@ -227,14 +227,21 @@ def _above(value: str, prefix: str) -> Column:
 
 
 def rfm_segments(
-    metrics: DataFrame, cut_points: DataFrame | None = None, materialize: bool = True
+    metrics: DataFrame,
+    cut_points: DataFrame | None = None,
+    materialize: bool = True,
+    rules: list[tuple[str, str]] | None = None,
+    default_segment: str = DEFAULT_SEGMENT,
 ) -> DataFrame:
     """Scores 1-5 per metric from the cut points, then the first matching segment.
 
     The cut points are one row, broadcast next to every person; equal values
-    always get equal scores. With ``materialize`` the per-person metrics are
-    checkpointed to the shared checkpoint folder first, so the fact-customer
-    aggregation behind them runs once rather than once per use.
+    always get equal scores. ``rules`` (segment name, SQL condition on
+    ``r_score``, ``f_score``, ``m_score``) replace the default rules in
+    order; ``default_segment`` names everyone else. With ``materialize`` the
+    per-person metrics are checkpointed to the shared checkpoint folder
+    first, so the fact-customer aggregation behind them runs once rather
+    than once per use.
     """
     if materialize and cut_points is None:
         metrics = metrics.checkpoint(eager=True)
@@ -249,10 +256,10 @@ def rfm_segments(
         (1 + _above("monetary", "m")).cast("int").alias("m_score"),
     )
     segment = None
-    for name, rule in SEGMENT_RULES:
+    for name, rule in rules or SEGMENT_RULES:
         cond = F.expr(rule)
         segment = F.when(cond, name) if segment is None else segment.when(cond, name)
-    return scored.withColumn("segment", segment.otherwise(DEFAULT_SEGMENT))
+    return scored.withColumn("segment", segment.otherwise(default_segment))
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:

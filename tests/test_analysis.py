@@ -90,3 +90,14 @@ def test_exact_cut_points_same_with_many_ranges(spark, sf001, duck001):
                 f"FROM ({analysis_sql.RFM_METRICS_SQL}) WHERE {c} IS NOT NULL) WHERE cd >= {p}"
             ).fetchone()[0]
             assert float(one[f"{c}_cut_{i + 1}"]) == float(want)
+
+
+def test_segment_rules_are_tunable(spark, sf0001):
+    from sellstar.operators import analytics
+
+    metrics = analysis_jobs.rfm_metrics(spark, sf0001)
+    seg = analytics.rfm_segments(metrics, rules=[("Top", "m_score = 5")], default_segment="Rest")
+    names = {r.segment for r in seg.select("segment").distinct().collect()}
+    assert names == {"Top", "Rest"}
+    top = seg.where("segment = 'Top'").agg({"m_score": "min"}).first()[0]
+    assert top == 5
