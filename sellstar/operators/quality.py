@@ -66,10 +66,21 @@ def values_null(df: DataFrame, col: str, row_condition: Cond = None) -> DataFram
     return _filter(df, row_condition).where(F.col(col).isNotNull())
 
 
-def expression_is_true(df: DataFrame, expression: Column | str, row_condition: Cond = None) -> DataFrame:
-    """Rows where the expression is false; NULL passes."""
+def expression_is_true(
+    df: DataFrame, expression: Column | str, row_condition: Cond = None,
+    group_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rows where the expression is false; NULL passes.
+
+    With ``group_by`` the expression is an aggregate condition (for example
+    ``"sum(price) > 0"``) evaluated per group, and the failing groups are
+    returned.
+    """
     e = F.expr(expression) if isinstance(expression, str) else expression
-    return _filter(df, row_condition).where(~e)
+    rows = _filter(df, row_condition)
+    if group_by:
+        return rows.groupBy(*group_by).agg(e.alias("_ok")).where(~F.col("_ok")).drop("_ok")
+    return rows.where(~e)
 
 
 def values_between(

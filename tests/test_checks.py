@@ -141,3 +141,9 @@ def test_pattern_lists_and_row_count_equal(data_test):
     assert Q.regex_patterns(data_test, "col_string_b", ["^a", "d$"], "any").count() == 1
     assert Q.row_count_equal(data_test, 4).count() == 0
     assert Q.row_count_equal(data_test, 2, group_by=["col_string_a"]).count() == 2
+
+
+def test_grouped_expression(data_test):
+    out = Q.expression_is_true(data_test, "sum(col_numeric_a) > 0.5", group_by=["col_string_a"])
+    assert sorted(r.col_string_a for r in out.collect()) == ["a"]
+    assert Q.expression_is_true(data_test, "col_numeric_a + col_numeric_b = 1").count() == 0
