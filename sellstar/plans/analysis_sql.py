@@ -199,3 +199,39 @@ SELECT month, COUNT(*) AS lines, COUNT(*) FILTER (WHERE delay > 7) AS late_lines
        max(delay) AS max_delay_days
 FROM l GROUP BY month
 """
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+ft AS (SELECT SUM(total_sale_amount) AS t FROM fact),
+mo AS (SELECT SUM(revenue) AS t FROM ({MONTHLY_SALES_SQL})),
+ca AS (SELECT coalesce((SELECT SUM(revenue) FROM ({CATEGORY_TOTALS_SQL})), 0)
+              + coalesce((SELECT SUM(total_sale_amount) FROM fact f
+                          WHERE f.product_key NOT IN (SELECT product_key FROM ({DIM_PRODUCTS_SQL}) p
+                                                      WHERE category_name IS NOT NULL)), 0) AS t),
+se AS (SELECT SUM(revenue) AS t FROM ({SEGMENT_SUMMARY_SQL})),
+o AS (SELECT 'monthly' AS measure, t FROM mo UNION ALL SELECT 'category', t FROM ca
+      UNION ALL SELECT 'segment', t FROM se)
+SELECT measure, CAST(ft.t AS DECIMAL(28,2)) AS fact_total, CAST(o.t AS DECIMAL(28,2)) AS other_total,
+       CAST(ft.t - o.t AS DECIMAL(28,2)) AS difference
+FROM o, ft
+"""
+
+EXPORT_ANALYSIS_OUTPUTS_SQL = f"""
+SELECT 'monthly_sales' AS file_name, COUNT(*) AS rows FROM ({MONTHLY_SALES_SQL})
+UNION ALL
+SELECT 'top_categories', COUNT(*) FROM ({CATEGORY_PERFORMANCE_SQL}) WHERE revenue_rank <= 15
+UNION ALL
+SELECT 'customer_rfm', COUNT(*) FROM ({RFM_SEGMENTS_SQL})
+"""
+
+STREAM_MONTHLY_REVENUE_SQL = """
+SELECT strftime(CAST(shipping_limit_date AS TIMESTAMP), '%Y-%m') AS month,
+       COUNT(*) AS item_lines,
+       CAST(SUM(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS DECIMAL(28,2))
+         AS revenue,
+       COUNT(*) FILTER (WHERE CAST(_loaded_at AS TIMESTAMP)
+                              > CAST(shipping_limit_date AS TIMESTAMP) + INTERVAL 7 DAY) AS late_lines
+FROM raw_order_items
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+GROUP BY 1
+"""

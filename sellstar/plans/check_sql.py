@@ -242,3 +242,17 @@ CHECK_REGEX_PATTERNS_SQL = f"""
 SELECT seller_id, seller_zip_code_prefix FROM ({STG_SELLERS_SQL}) s
 WHERE NOT regexp_full_match(seller_zip_code_prefix, '[0-9]{{5}}')
 """
+
+CHECK_SCHEMA_CONTRACT_SQL = """
+WITH expected AS (
+  SELECT * FROM (VALUES
+    (1, 'product_id'), (2, 'product_category_name'), (3, 'product_name_length'),
+    (4, 'product_description_length'), (5, 'product_photos_qty'), (6, 'product_weight_g'),
+    (7, 'product_length_cm'), (8, 'product_height_cm'), (9, 'product_width_cm')) AS e(position, name)),
+actual AS (
+  SELECT CAST(ordinal_position AS INT) AS position, column_name AS name
+  FROM information_schema.columns WHERE table_name = 'raw_products')
+SELECT CAST(coalesce(e.position, a.position) AS INT) AS position, e.name AS expected, a.name AS actual
+FROM expected e FULL JOIN actual a ON e.position = a.position
+WHERE upper(e.name) IS DISTINCT FROM upper(a.name)
+"""

@@ -120,3 +120,31 @@ SELECT i.order_id || '-' || CAST(i.order_item_id AS VARCHAR) AS order_item_sk,
 FROM ({STG_ORDER_ITEMS_SQL}) i
 JOIN ({STG_ORDERS_SQL}) o ON i.order_id = o.order_id
 """
+
+BUILD_STAR_SCHEMA_SQL = f"""
+SELECT 'stg_customers' AS model, 'view' AS kind, COUNT(*) AS row_count FROM ({STG_CUSTOMERS_SQL})
+UNION ALL SELECT 'stg_orders', 'view', COUNT(*) FROM ({STG_ORDERS_SQL})
+UNION ALL SELECT 'stg_order_items', 'view', COUNT(*) FROM ({STG_ORDER_ITEMS_SQL})
+UNION ALL SELECT 'stg_payments', 'view', COUNT(*) FROM ({STG_PAYMENTS_SQL})
+UNION ALL SELECT 'stg_products', 'view', COUNT(*) FROM ({STG_PRODUCTS_SQL})
+UNION ALL SELECT 'stg_reviews', 'view', COUNT(*) FROM ({STG_REVIEWS_SQL})
+UNION ALL SELECT 'stg_sellers', 'view', COUNT(*) FROM ({STG_SELLERS_SQL})
+UNION ALL SELECT 'dim_customers', 'table', COUNT(*) FROM ({DIM_CUSTOMERS_SQL})
+UNION ALL SELECT 'dim_products', 'table', COUNT(*) FROM ({DIM_PRODUCTS_SQL})
+UNION ALL SELECT 'dim_sellers', 'table', COUNT(*) FROM ({DIM_SELLERS_SQL})
+UNION ALL SELECT 'dim_date', 'table', COUNT(*) FROM ({DIM_DATE_SQL})
+UNION ALL SELECT 'fact_orders', 'table', COUNT(*) FROM ({FACT_ORDERS_SQL})
+"""
+
+# The raw tables as the loader lands them: loading CSV extracts of them must
+# give back the same rows and counts.
+RAW_TABLE_NAMES = (
+    "raw_orders", "raw_customers", "raw_order_items", "raw_order_payments",
+    "raw_order_reviews", "raw_products", "raw_sellers", "raw_category_translation",
+)
+
+INGEST_RAW_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_loaded FROM {t}" for t in RAW_TABLE_NAMES
+)
+
+INGEST_NEW_FILES_SQL = "SELECT * FROM raw_order_items"
