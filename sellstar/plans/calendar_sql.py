@@ -59,3 +59,36 @@ SELECT order_id, order_purchase_timestamp AS purchase_local,
        CAST(order_purchase_timestamp + INTERVAL 12 HOUR AS DATE) AS rounded_date
 FROM ({STG_ORDERS_SQL}) o
 """
+
+FISCAL_YEAR_DATES_SQL = f"""
+WITH b AS (SELECT min(year(d)) AS lo, max(year(d)) AS hi FROM ({_PURCHASE_DATES})),
+days AS (SELECT CAST(unnest(generate_series(make_date(lo - 1, 1, 1), make_date(hi + 1, 12, 31),
+                                            INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+starts AS (SELECT d AS ws FROM days WHERE dayofweek(d) = 0 AND month(d) = 1),
+ends AS (SELECT year(ws) AS y, arg_min(ws + 6, abs(date_diff('day', ws + 6, last_day(ws)))) AS ye
+         FROM starts GROUP BY 1),
+yr AS (SELECT y, ye, lag(ye) OVER (ORDER BY y) AS prev FROM ends),
+m AS (SELECT days.d, yr.ye, yr.prev, row_number() OVER (PARTITION BY days.d ORDER BY yr.ye) AS rn
+      FROM days JOIN yr ON yr.ye >= days.d)
+SELECT d AS date_day,
+       CAST(year(ye) - 1 AS BIGINT) AS fiscal_year_number,
+       CAST(prev + 1 AS DATE) AS year_start_date,
+       CAST(ye AS DATE) AS year_end_date,
+       CAST(d - CAST(dayofweek(d) AS INT) AS DATE) AS week_start_date,
+       CAST(d - CAST(dayofweek(d) AS INT) + 6 AS DATE) AS week_end_date,
+       CAST(floor(date_diff('day', CAST(prev + 1 AS DATE), d) / 7) + 1 AS BIGINT) AS fiscal_week_of_year
+FROM m WHERE rn = 1 AND prev IS NOT NULL
+"""
+
+FISCAL_PERIODS_SQL = f"""
+WITH f AS ({FISCAL_YEAR_DATES_SQL}),
+q AS (SELECT *, CAST(least(4, ceil(fiscal_week_of_year / 13)) AS BIGINT) AS fq FROM f),
+w AS (SELECT *, fiscal_week_of_year - 13 * (fq - 1) AS wq FROM q),
+p AS (SELECT *, CAST(CASE WHEN wq <= 4 THEN 1 WHEN wq <= 9 THEN 2 ELSE 3 END AS BIGINT) AS pq FROM w)
+SELECT date_day, fiscal_year_number, fiscal_week_of_year,
+       CAST(wq - CASE pq WHEN 1 THEN 1 WHEN 2 THEN 5 ELSE 10 END + 1 AS BIGINT) AS fiscal_week_of_period,
+       CAST(3 * (fq - 1) + pq AS BIGINT) AS fiscal_period_number,
+       fq AS fiscal_quarter_number,
+       pq AS fiscal_period_of_quarter
+FROM p
+"""

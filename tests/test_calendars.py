@@ -17,6 +17,8 @@ WITH_SQL = [
     "base_dates",
     "calendar_attributes",
     "relative_periods",
+    "fiscal_year_dates",
+    "fiscal_periods",
 ]
 
 
