@@ -92,3 +92,47 @@ SELECT date_day, fiscal_year_number, fiscal_week_of_year,
        pq AS fiscal_period_of_quarter
 FROM p
 """
+
+DATE_DIMENSION_SQL = f"""
+WITH b AS (SELECT min(year(d)) AS lo, max(year(d)) AS hi FROM ({_PURCHASE_DATES})),
+days AS (SELECT CAST(unnest(generate_series(make_date(lo, 1, 1), make_date(hi, 12, 31),
+                                            INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+x AS (SELECT d, CAST(d - INTERVAL 1 YEAR AS DATE) AS py, CAST(d - 364 AS DATE) AS yoy FROM days)
+SELECT d AS date_day,
+       CAST(d - 1 AS DATE) AS prior_date_day,
+       CAST(d + 1 AS DATE) AS next_date_day,
+       py AS prior_year_date_day,
+       yoy AS prior_year_over_year_date_day,
+       dayofweek(d) + 1 AS day_of_week,
+       isodow(d) AS day_of_week_iso,
+       dayname(d) AS day_of_week_name,
+       strftime(d, '%a') AS day_of_week_name_short,
+       day(d) AS day_of_month,
+       dayofyear(d) AS day_of_year,
+       CAST(d - CAST(dayofweek(d) AS INT) AS DATE) AS week_start_date,
+       CAST(d - CAST(dayofweek(d) AS INT) + 6 AS DATE) AS week_end_date,
+       CAST(yoy - CAST(dayofweek(yoy) AS INT) AS DATE) AS prior_year_week_start_date,
+       CAST(yoy - CAST(dayofweek(yoy) AS INT) + 6 AS DATE) AS prior_year_week_end_date,
+       CAST(strftime(d, '%U') AS INT) AS week_of_year,
+       CAST(d - CAST(isodow(d) - 1 AS INT) AS DATE) AS iso_week_start_date,
+       CAST(d - CAST(isodow(d) - 1 AS INT) + 6 AS DATE) AS iso_week_end_date,
+       CAST(yoy - CAST(isodow(yoy) - 1 AS INT) AS DATE) AS prior_year_iso_week_start_date,
+       CAST(yoy - CAST(isodow(yoy) - 1 AS INT) + 6 AS DATE) AS prior_year_iso_week_end_date,
+       weekofyear(d) AS iso_week_of_year,
+       CAST(strftime(yoy, '%U') AS INT) AS prior_year_week_of_year,
+       weekofyear(yoy) AS prior_year_iso_week_of_year,
+       month(d) AS month_of_year,
+       monthname(d) AS month_name,
+       strftime(d, '%b') AS month_name_short,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       last_day(d) AS month_end_date,
+       CAST(date_trunc('month', py) AS DATE) AS prior_year_month_start_date,
+       last_day(py) AS prior_year_month_end_date,
+       quarter(d) AS quarter_of_year,
+       CAST(date_trunc('quarter', d) AS DATE) AS quarter_start_date,
+       CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end_date,
+       year(d) AS year_number,
+       make_date(year(d), 1, 1) AS year_start_date,
+       make_date(year(d), 12, 31) AS year_end_date
+FROM x
+"""

@@ -19,6 +19,7 @@ WITH_SQL = [
     "relative_periods",
     "fiscal_year_dates",
     "fiscal_periods",
+    "date_dimension",
 ]
 
 
