@@ -148,3 +148,23 @@ INGEST_RAW_CSV_SQL = "\nUNION ALL\n".join(
 )
 
 INGEST_NEW_FILES_SQL = "SELECT * FROM raw_order_items"
+
+# The latest landed version per order id; where different versions share the
+# latest landing time the winner is open, and this statement picks any.
+STREAM_ORDER_UPSERT_SQL = f"""
+WITH s AS (
+  SELECT trim(order_id, {WS}) AS order_id,
+         trim(customer_id, {WS}) AS customer_id,
+         lower(trim(order_status, {WS})) AS order_status,
+         CAST(order_purchase_timestamp AS TIMESTAMP) AS order_purchase_timestamp,
+         CAST(CAST(order_purchase_timestamp AS TIMESTAMP) AS DATE) AS order_purchase_date,
+         CAST(order_approved_at AS TIMESTAMP) AS order_approved_at,
+         CAST(order_delivered_carrier_date AS TIMESTAMP) AS order_delivered_carrier_date,
+         CAST(order_delivered_customer_date AS TIMESTAMP) AS order_delivered_customer_date,
+         CAST(order_estimated_delivery_date AS TIMESTAMP) AS order_estimated_delivery_date,
+         CAST(_loaded_at AS TIMESTAMP) AS _loaded_at
+  FROM raw_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC) AS rn FROM s)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
