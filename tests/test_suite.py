@@ -35,3 +35,11 @@ def test_suite_grades_and_agrees_with_single_checks(spark, sf001):
     assert rows[("dim_date", "", "expect_table_row_count_to_equal")].failures == 0
     assert rows[("stg_orders", "order_id", "expect_column_values_to_be_of_type")].failures == 0
     assert suite.error_count(suite.run_quality_suite(spark, sf001)) >= 1
+
+
+def test_suite_matches_sql(spark, sf001, duck001):
+    from sellstar.plans import suite_sql
+    from tests.compare import assert_same_rows
+
+    assert len(suite_sql.SUITE_CHECKS) == 62
+    assert_same_rows(suite.run_quality_suite(spark, sf001), duck001, suite_sql.RUN_QUALITY_SUITE_SQL)
