@@ -1,0 +1,2 @@
+"""DataFrame-in, DataFrame-out jobs: staging, marts, profiling, analytics,
+calendars, data-quality checks, reconciliations and quantile cut points."""
