@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellstar.functions.money import MONEY, MONEY_TOTAL, count_ratio, money_mean, money_sum, ratio
+from sellstar.functions.money import MONEY_TOTAL, count_ratio, money_mean, money_sum, ratio
 from sellstar.operators.quantiles import approx_cut_points, lower_cut_points_many
 
 RFM_PROBS = [0.2, 0.4, 0.6, 0.8]
