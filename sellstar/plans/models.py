@@ -37,18 +37,21 @@ class Models:
     def __init__(
         self,
         spark: SparkSession,
-        base_dir: str,
+        base_dir: str | None,
         calendar_first: dt.date = CALENDAR_FIRST,
         calendar_last: dt.date = CALENDAR_LAST,
         marts_dir: str | None = None,
+        raw_tables: dict[str, DataFrame] | None = None,
     ):
         """``marts_dir``, when given, holds stored marts (one Parquet folder
         per mart, as written by the star-schema build); marts are then read
-        from there instead of being recomputed from the raw tables."""
+        from there instead of being recomputed from the raw tables.
+        ``raw_tables`` supplies raw tables as DataFrames (e.g. from a
+        catalog) in place of files in ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
         self.marts_dir = marts_dir
-        self.raw = RawTables(spark, base_dir)
+        self.raw = RawTables(spark, base_dir, raw_tables)
         self.calendar_first = calendar_first
         self.calendar_last = calendar_last
 

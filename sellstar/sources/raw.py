@@ -111,15 +111,23 @@ def try_read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame | N
 
 
 class RawTables:
-    """The raw tables of one landing folder, read lazily on first use."""
+    """The raw tables of one landing folder, read lazily on first use.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``tables`` may supply some or all raw tables as DataFrames (for example
+    tables read from a catalog); the rest are read from ``base_dir``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, base_dir: str | None, tables: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            if self.base_dir is None:
+                raise KeyError(f"raw table {name} was not supplied and there is no landing folder")
             self._cache[name] = read_raw(self.spark, self.base_dir, name)
         return self._cache[name]
 

@@ -48,3 +48,14 @@ def test_analytics_over_stored_marts_match_lazy_models(spark, sf0001):
     a = analytics.monthly_sales(stored.fact_orders, stored.dim_date)
     b = analytics.monthly_sales(lazy.fact_orders, lazy.dim_date)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_models_from_supplied_dataframes(spark, sf0001):
+    from sellstar.plans.models import Models
+    from sellstar.sources.raw import RAW_TABLES, read_raw
+
+    frames = {t: read_raw(spark, sf0001, t) for t in RAW_TABLES}
+    supplied = Models(spark, None, raw_tables=frames)
+    from_files = Models(spark, sf0001)
+    a, b = supplied.fact_orders, from_files.fact_orders
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
