@@ -13,6 +13,7 @@ one Spark job whose output is one row per check.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -92,6 +93,8 @@ def _relationship(model: str, col: str, parent: str, field: str) -> Check:
     )
 
 
+LOG = logging.getLogger("sellstar.quality")
+
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
 PROJECT_SUITE: list[Check] = [
@@ -224,8 +227,21 @@ def suite_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def run_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the models, then evaluate the project's 62 checks."""
-    return evaluate(suite_models(spark, base_dir), PROJECT_SUITE)
+    """Build the models, evaluate the project's 62 checks and report the run.
+
+    The result is one row per check (62 rows), so it is computed once and
+    the number of error and warning checks is logged; a warning-only
+    failure does not count as an error.
+    """
+    results = evaluate(suite_models(spark, base_dir), PROJECT_SUITE)
+    rows = results.collect()
+    errors = sum(1 for r in rows if r["status"] == "error")
+    warnings = sum(1 for r in rows if r["status"] == "warn")
+    LOG.info(
+        "quality suite: %d checks, %d passed, %d warnings, %d errors",
+        len(rows), len(rows) - errors - warnings, warnings, errors,
+    )
+    return spark.createDataFrame(rows, results.schema)
 
 
 def error_count(results: DataFrame) -> int:

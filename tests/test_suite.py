@@ -43,3 +43,12 @@ def test_suite_matches_sql(spark, sf001, duck001):
 
     assert len(suite_sql.SUITE_CHECKS) == 62
     assert_same_rows(suite.run_quality_suite(spark, sf001), duck001, suite_sql.RUN_QUALITY_SUITE_SQL)
+
+
+def test_suite_logs_error_count(spark, sf0001, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="sellstar.quality"):
+        results = suite.run_quality_suite(spark, sf0001)
+    errors = results.where("status = 'error'").count()
+    assert f"{errors} errors" in caplog.text
