@@ -105,3 +105,21 @@ def test_compacted_snapshot_plus_later_slices_equals_full_history(spark, sf001):
     want = latest_per_order(full)
     assert got.select("order_id", "_loaded_at").exceptAll(want.select("order_id", "_loaded_at")).count() == 0
     assert got.count() == want.count() == current_orders(spark, target).count()
+
+
+def test_every_export_reads_back_as_its_rows(spark, sf0001):
+    from sellstar.operators import analytics
+
+    out = _scratch()
+    m = Models(spark, sf0001)
+    io_jobs.export_outputs(m, out)
+    top = analytics.category_performance(m.fact_orders, m.dim_products, top_n=None).where("revenue_rank <= 15")
+    rfm = analytics.rfm_segments(analytics.rfm_metrics(m.fact_orders, m.dim_customers))
+    for name, df in (("top_categories", top), ("customer_rfm", rfm)):
+        back = spark.read.option("header", True).csv(os.path.join(out, name))
+        # the file writes a blank text as "" and NULL as an empty field, but the
+        # default reader turns both into NULL, so compare them as one
+        back = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in back.columns])
+        mine = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
+        assert back.columns == df.columns
+        assert back.exceptAll(mine).count() == 0 and mine.exceptAll(back).count() == 0, name
