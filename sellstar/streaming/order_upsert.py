@@ -39,6 +39,14 @@ CURRENT_COLUMNS = [
 ]
 
 
+CURRENT_SCHEMA = (
+    "order_id string, customer_id string, order_status string, "
+    "order_purchase_timestamp timestamp, order_purchase_date date, order_approved_at timestamp, "
+    "order_delivered_carrier_date timestamp, order_delivered_customer_date timestamp, "
+    "order_estimated_delivery_date timestamp, _loaded_at timestamp"
+)
+
+
 def latest_per_order(rows: DataFrame) -> DataFrame:
     """One row per order id: the version with the greatest ``_loaded_at``."""
     others = [c for c in CURRENT_COLUMNS if c != "order_id"]
@@ -95,7 +103,11 @@ def current_orders(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current table: latest version per order id, from the newest
     snapshot and the slices landed after it."""
     snapshot, upto = _latest_snapshot(spark, target_dir)
-    slices = spark.read.parquet(_slices(target_dir))
+    try:
+        slices = spark.read.parquet(_slices(target_dir))
+    except AnalysisException:
+        # nothing has landed yet: an empty table with the current-orders columns
+        return spark.createDataFrame([], CURRENT_SCHEMA)
     rows = slices.where(F.col("batch") > upto).drop("batch").select(*CURRENT_COLUMNS)
     if snapshot is not None:
         rows = snapshot.select(*CURRENT_COLUMNS).unionByName(rows)

@@ -123,3 +123,10 @@ def test_every_export_reads_back_as_its_rows(spark, sf0001):
         mine = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
         assert back.columns == df.columns
         assert back.exceptAll(mine).count() == 0 and mine.exceptAll(back).count() == 0, name
+
+
+def test_current_orders_before_anything_landed(spark):
+    from sellstar.streaming.order_upsert import current_orders
+
+    empty = current_orders(spark, _scratch() + "/target")
+    assert empty.count() == 0 and "_loaded_at" in empty.columns
