@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from sellstar.functions.money import MONEY_TOTAL
@@ -56,4 +57,10 @@ def run_monthly_revenue(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target_dir).orderBy("month")
+    try:
+        return spark.read.parquet(target_dir).orderBy("month")
+    except AnalysisException:
+        # no item line has arrived yet
+        return spark.createDataFrame(
+            [], "month string, item_lines bigint, revenue decimal(28,2), late_lines bigint"
+        )

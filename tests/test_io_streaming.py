@@ -130,3 +130,12 @@ def test_current_orders_before_anything_landed(spark):
 
     empty = current_orders(spark, _scratch() + "/target")
     assert empty.count() == 0 and "_loaded_at" in empty.columns
+
+
+def test_running_totals_with_no_files_yet(spark):
+    import os as _os
+
+    root = _scratch()
+    _os.makedirs(f"{root}/src")
+    got = run_monthly_revenue(spark, f"{root}/src", RAW_SCHEMAS["raw_order_items"], f"{root}/t", f"{root}/c")
+    assert got.count() == 0 and got.columns == ["month", "item_lines", "revenue", "late_lines"]
