@@ -20,8 +20,8 @@ ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 # Lower-cases A-Z and leaves all other bytes as they are.
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
 
-_BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0x9E3779B97F4A7C15
+CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PIECE = 1 << 18
 
 
@@ -83,7 +83,7 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
+    for base in (BASE, pow(BASE, -1, 2**64)):
         steps = np.full(n, base, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
@@ -102,7 +102,7 @@ def keys_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         low, high = start[a], end[b - 1]
         up, down = _powers(max(_PIECE, 1 << int(high - low).bit_length()))
         total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_CODES[data[low:high]] * up[: high - low], out=total[1:])
+        np.cumsum(CODES[data[low:high]] * up[: high - low], out=total[1:])
         out[a:b] = (total[end[a:b] - low] - total[start[a:b] - low]) * down[start[a:b] - low]
         a = b
     return mix(out)
@@ -117,7 +117,7 @@ def runs(keys: np.ndarray, n: int) -> np.ndarray:
     size = max(0, len(keys) - n + 1)
     out = keys[:size].copy()
     for i in range(1, n):
-        out *= np.uint64(_BASE)
+        out *= np.uint64(BASE)
         out += keys[i : size + i]
     return mix(out)
 
