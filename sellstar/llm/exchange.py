@@ -35,11 +35,11 @@ class Buckets(NamedTuple):
         return max(12, int(entries // SHARD_ENTRIES) + 1)
 
 
-def bucketed(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Buckets:
-    """Deal documents into buckets by id and text. Only columns doc_id and text are kept."""
+def bucketed(docs: DataFrame, *more: str, bucket_bytes: int = BUCKET_BYTES) -> Buckets:
+    """Deal documents into buckets by id and text. Only columns doc_id and text, and those named, are kept."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // bucket_bytes + 1)).cast("int")
-    return Buckets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", bucket.alias("bucket")), size)
+    return Buckets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more, bucket.alias("bucket")), size)
 
 
 def in_order(rows: pa.Table) -> pa.Table:
