@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sellstar.llm.text import ALPHANUMERIC, LOWER, covered, flat, room, runs, slices, word_keys, words
 
@@ -63,7 +64,7 @@ def shingle_keys(windows) -> dict[int, np.ndarray]:
 
 
 def stretches(docs: DataFrame, blocks: list) -> DataFrame:
-    """doc_id, n_words and, by block, the stretches of each text that consist of the block's shingles."""
+    """All columns but text, n_words and, by block, the stretches of each text that consist of the block's shingles."""
 
     def search(number):
         def searched(batches):
@@ -89,15 +90,16 @@ def stretches(docs: DataFrame, blocks: list) -> DataFrame:
                     for low, i, j in zip(found.first.tolist(), parts.first.tolist(), parts.first[1:].tolist(), strict=False)
                 ]
                 new = pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "words": pa.list_(pa.string())})))
-                at = batch.schema.get_field_index("stretches")
                 old = batch["stretches"].to_pylist() if number else [[] for _ in rows]
                 new = pa.array([[*o, n] for o, n in zip(old, new.to_pylist(), strict=True)], pa.list_(new.type))
                 counts = pa.array(np.diff(found.first), pa.int64())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], counts, new], ["doc_id", "text", "n_words", "stretches"])
+                yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, counts, new], [*kept, "n_words", "stretches"])
 
         return searched
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text string, n_words long, stretches array<{STRETCHES}>"
+    docs = docs.drop("n_words", "stretches", "found")
+    kept = docs.columns
+    schema = StructType([*docs.schema, *StructType.fromDDL(f"n_words long, stretches array<{STRETCHES}>")])
     for number in range(len(blocks)):
         docs = docs.mapInArrow(search(number), schema)
     return docs.drop("text")
@@ -120,7 +122,7 @@ def rarity(near: DataFrame) -> DataFrame:
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, n_words and `found`: where windows of benchmark items stand in each document.
+    """All columns of `docs` but text, and n_words and `found`: where windows of benchmark items stand.
 
     `items` has item_id and text. Words are compared without regard to case. An
     item of fewer than ten words is one window. `found` has the first word, the
@@ -134,7 +136,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     n_blocks = -(-size // BLOCK_BYTES) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     blocks = [spark.sparkContext.broadcast(dict(item_windows(items.where(block == i).toPandas()))) for i in range(n_blocks)]
-    near = stretches(docs.select("doc_id", "text"), blocks).checkpoint()
+    near = stretches(docs, blocks).checkpoint()
     # Only shingles of the blocks occur here, so this is no larger than they are.
     often = {(r.block, r.shingle): r.n for r in rarity(near.where("exists(stretches, s -> size(s) > 0)")).toLocalIterator()}
 
@@ -157,9 +159,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for row in batch["stretches"].to_pylist()
             ]
             kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item": pa.string()}))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_words"], pa.array(rows, kind)], ["doc_id", "n_words", "found"])
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(rows, kind)], [*kept, "found"])
 
-    return near.mapInArrow(verified, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, found {FOUND}")
+    kept = near.drop("stretches").columns
+    return near.mapInArrow(verified, StructType([*near.drop("stretches").schema, *StructType.fromDDL(f"found {FOUND}")]))
 
 
 def occurrences(part: dict, index: dict) -> list[dict]:
@@ -184,6 +187,13 @@ def contamination(found: DataFrame) -> DataFrame:
     )
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs` that hold no window of any item, with all columns."""
+    marked = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text")
+    hit = find_items(marked, items).where("size(found) > 0").select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hit"))
+    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hit")), "left_anti")
+
+
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in every document, to keep tests out of the training data."""
-    return contamination(find_items(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/benchmark.parquet")))
+    return contamination(find_items(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{base_dir}/benchmark.parquet")))

@@ -11,16 +11,20 @@ place stays.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sellstar.llm.exchange import bucketed, deal, firsts, in_order, pack, pack_rising, table, unpack, unpack_rising
 from sellstar.llm.text import SPACED, Words, covered, flat, room, runs, word_keys, words
 
 WINDOW = 20
 LAST = np.iinfo(np.int64).max
+WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+$")
 
 
 def keyed(rows: pa.Table) -> tuple[Words, np.ndarray]:
@@ -42,16 +46,18 @@ def probes(found: Words, keys: np.ndarray, block: int, shards: int):
 
 
 def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, text, n_words and `cut`, one row per row of `docs`.
+    """All columns of `docs`, n_words and `cut`, one row per row.
 
     `cut` lists the stretches of words (start, end) that lie in a run of `window`
     words which also starts earlier: in a document with a smaller doc_id, or before
     it in the same one. Null ids come last; rows with one id follow each other in a
     fixed order, so of repeated rows one stays whole. Null and empty texts have no
-    words. Other columns are not returned.
+    words. Columns of `docs` named bucket, n_words or cut are replaced.
     """
     block = (window + 1) // 2
-    buckets = bucketed(docs)
+    docs = docs.drop("bucket", "n_words", "cut")
+    more = [c for c in docs.columns if c not in ("doc_id", "text")]
+    buckets = bucketed(docs, *more)
     shards = buckets.shards(buckets.size / 8)
     asked = "shard int, bucket int, keys binary, flags binary"
     hit = "bucket int, part int, live binary"
@@ -127,16 +133,15 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         cut = words(covered(start, start + window, len(keys)).view(np.uint8), found.first, np.arange(256) == 1)
         shift = np.repeat(found.first[:-1], np.diff(cut.first))
         spans = pa.StructArray.from_arrays([pa.array((x - shift).astype(np.int32)) for x in (cut.start, cut.end)], ["start", "end"])
-        return pa.table({
-            "doc_id": rows["doc_id"], "text": rows["text"], "n_words": pa.array(np.diff(found.first), pa.int64()),
-            "cut": pa.ListArray.from_arrays(pa.array(cut.first.astype(np.int32)), spans),
-        })
+        rows = rows.drop_columns("bucket").append_column("n_words", pa.array(np.diff(found.first), pa.int64()))
+        return rows.append_column("cut", pa.ListArray.from_arrays(pa.array(cut.first.astype(np.int32)), spans))
 
+    schema = StructType([*buckets.docs.drop("bucket").schema, *StructType.fromDDL("n_words long, cut array<struct<start: int, end: int>>")])
     grouped = buckets.docs.groupBy("bucket")
     hits = grouped.applyInArrow(ask, asked).groupBy("shard").applyInArrow(meet, hit)
     claims = grouped.cogroup(hits.groupBy("bucket")).applyInArrow(extend, claim)
     answers = claims.groupBy("shard").applyInArrow(settle, answer)
-    return grouped.cogroup(answers.groupBy("bucket")).applyInArrow(finish, "doc_id long, text string, n_words long, cut array<struct<start: int, end: int>>")
+    return grouped.cogroup(answers.groupBy("bucket")).applyInArrow(finish, schema)
 
 
 def kept_words(text: str | None, cut: list[dict]) -> list[bytes]:
@@ -146,6 +151,33 @@ def kept_words(text: str | None, cut: list[dict]) -> list[bytes]:
     return found
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with repeated passages taken out of the texts; white space before words that stay is kept.
+
+    All columns stay, and n_chars, if there is one, follows the text. Documents of which
+    no word is left are dropped; those that had none before are not.
+    """
+
+    def cleared(batches):
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for i, cut in enumerate(batch["cut"].to_pylist()):
+                if cut:
+                    # Each word with the white space before it; the last part has what follows all words.
+                    parts = WORD.findall(texts[i])
+                    for span in reversed(cut):
+                        del parts[span["start"] : span["end"]]
+                    texts[i] = "".join(parts).lstrip(" \t\n\r\v\f")
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    found = repeated(docs).where("n_words = 0 OR n_words > aggregate(cut, 0, (n, c) -> n + c.end - c.start)")
+    out = found.mapInArrow(cleared, found.schema)
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select([c for c in docs.columns if c in out.columns])
+
+
 def digests(passages: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the SHA-256 of the words left, joined by single spaces."""
 
@@ -160,4 +192,4 @@ def digests(passages: DataFrame) -> DataFrame:
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that repeat a passage of 20 words or more, and a digest of the rest."""
-    return digests(repeated(spark.read.parquet(f"{base_dir}/documents.parquet")))
+    return digests(repeated(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")))
