@@ -158,7 +158,7 @@ class Level:
         return out[self.which]
 
 
-def score(docs: DataFrame, order: int = 2, strength: float = 500.0) -> DataFrame:
+def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame:
     """Log probabilities of whole texts under a model of those rows of `docs` whose column `learned` is true.
 
     Returns doc_id, learned, n_tokens, n_known (tokens that occur in learned texts),
