@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 2 << 20
 # Entries that one shard gathers from all buckets, on average.
-SHARD_ENTRIES = 2_000_000
+SHARD_ENTRIES = 1_000_000
 
 
 class Buckets(NamedTuple):

@@ -3,9 +3,9 @@
 No task holds the model. Words and their histories are dealt out to shards, and
 each shard has the trie of its own histories: Elias-Fano coded pointers lead from a
 history to its successors, which carry quantised, smoothed probabilities. Buckets of
-documents ask the shards for each distinct n-gram once. One level of the trie is
-built and asked after the other, since the probability after a longer history rests
-on that after the shorter one. Frequent histories are split by successor.
+documents ask the shards for each distinct n-gram once, and add what the history
+leaves to the probability after a shorter one. One level of the trie is built and
+asked after the other. Frequent histories are split by successor.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from sellstar.llm.text import LOWER, SPACED, flat, mix, runs, word_keys, words
 END = np.uint64(0x2545F4914F6CDD1D)
 # Probabilities are held as -log10(p) in steps of 1/STEPS.
 STEPS = 2048
+# Stands for a successor that was never seen; its probability is too small to count.
+NEVER = 65535
 # A history that occurs more often than this is split among shards.
 SPLIT = 100_000
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(-np.log10(p) * STEPS), 65535).astype(np.uint16)
+    return np.minimum(np.rint(-np.log10(p) * STEPS), NEVER).astype(np.uint16)
 
 
 def restore(codes: np.ndarray) -> np.ndarray:
@@ -174,7 +176,7 @@ def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame
     word_shards, shards = buckets.shards(buckets.size / 40), buckets.shards(buckets.size / 9)
     asked = "shard int, bucket int, keys binary, counts binary"
     told = "bucket int, part int, level int, counts binary, codes binary, tokens long, types long"
-    sent = "shard int, bucket int, histories binary, seen binary, sizes binary, successors binary, counts binary, codes binary"
+    sent = "shard int, bucket int, histories binary, seen binary, sizes binary, successors binary, counts binary"
 
     def ask(key, rows):
         level = Level(Tokens(in_order(rows)), 1, word_shards)
@@ -189,60 +191,58 @@ def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame
         return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(parts), [1] * len(parts), parts, [b""] * len(parts), [int(total.sum()), *rest], [int((total > 0).sum()), *rest]])
 
     def known(tokens, answers, n):
-        """Counts and codes of the n-gram that ends at each token."""
+        """Learned occurrences of the n-gram that ends at each token, and the token's probability after it."""
+        own = [a for a in answers if a["level"] == n]
         if n == 1:
-            counts = Level(tokens, 1, word_shards).back(answers, "counts", np.uint32).astype(np.int64)
-            return counts, quantise((counts + 1) / (answers[0]["tokens"] + answers[0]["types"] + 1))
-        counts, _ = known(tokens, [a for a in answers if a["level"] < n], n - 1)
-        level, own = Level(tokens, n, shards, counts), [a for a in answers if a["level"] == n]
-        return level.back(own, "counts", np.uint32).astype(np.int64), level.back(own, "codes", np.uint16)
+            counts = Level(tokens, 1, word_shards).back(own, "counts", np.uint32).astype(np.int64)
+            return counts, (counts + 1) / (own[0]["tokens"] + own[0]["types"] + 1)
+        counts, lower = known(tokens, answers, n - 1)
+        level = Level(tokens, n, shards, counts)
+        p = restore(level.back(own, "codes", np.uint16)) + lower * (strength / (level.seen + strength))[level.which]
+        return level.back(own, "counts", np.uint32).astype(np.int64) if n < order else None, p
 
     def climb(n):
         def climbed(key, rows, answers):
             tokens = Tokens(in_order(rows))
-            counts, codes = known(tokens, answers.to_pylist(), n - 1)
+            counts, _ = known(tokens, answers.to_pylist(), n - 1)
             level = Level(tokens, n, shards, counts)
             out = []
             for i, o in level.parts:
                 heads = np.flatnonzero(np.concatenate([[True], level.history[o[1:]] != level.history[o[:-1]]]))
                 sizes = np.diff(np.append(heads, len(o))).astype(np.uint32)
-                packed = [level.history[o[heads]], level.seen[o[heads]], sizes, level.successor[o], level.counts[o], codes[level.one[o]]]
-                out.append([i, key[0].as_py(), *map(pack, packed)])
+                out.append([i, key[0].as_py(), *map(pack, [level.history[o[heads]], level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])])
             return table(sent, list(zip(*out, strict=True)))
 
         return climbed
 
     def look_up(n):
         def looked_up(key, rows):
-            parts = {name: [unpack(v.as_py(), kind) for v in rows[name]] for name, kind in (("histories", np.uint64), ("seen", np.uint32), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32), ("codes", np.uint16))}
+            parts = {name: [unpack(v.as_py(), kind) for v in rows[name]] for name, kind in (("histories", np.uint64), ("seen", np.uint32), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32))}
             ends = np.cumsum([len(p) for p in parts["successors"]])[:-1]
             of = {name: np.concatenate(part) for name, part in parts.items()}
-            history, seen = np.repeat(of["histories"], of["sizes"]), np.repeat(of["seen"], of["sizes"]).astype(np.float64)
+            history = np.repeat(of["histories"], of["sizes"])
             learned = of["counts"] > 0
             (successors, histories), total = sum_by((of["successors"][learned], history[learned]), of["counts"][learned].astype(np.int64))
             own, sizes = np.unique(histories, return_counts=True)
-            # The entry's place in any bucket that sent it gives its history's count and the lower level's code.
-            trie = Trie(own, sizes, successors, np.zeros(len(successors), np.uint16))
+            # All buckets give the same number of occurrences for a history.
+            asked_for, one = np.unique(of["histories"], return_index=True)
+            seen = np.repeat(of["seen"][one][np.searchsorted(asked_for, own)], sizes)
+            trie = Trie(own, sizes, successors, quantise(total / (seen + strength)))
             at = trie.find(history, of["successors"])
-            hit = at >= 0
-            smoothed = np.zeros(len(total), np.uint16)
-            n_hit = np.where(hit, total[at] if len(total) else 0, 0)
-            code = quantise((n_hit + strength * restore(of["codes"])) / (seen + strength))
-            smoothed[at[hit]] = code[hit]
-            trie.codes = mapped(smoothed)
-            code[hit] = trie.codes[at[hit]]
-            columns = [[pack(p) for p in np.split(x, ends)] for x in (n_hit.astype(np.uint32), code)]
-            size = len(columns[0])
-            return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * size, [n] * size, *columns, [0] * size, [0] * size])
+            # An unseen successor is at -1, after all others.
+            answers = [np.append(trie.codes, np.uint16(NEVER))[at], np.append(total, 0)[at].astype(np.uint32)]
+            codes, counts = ([pack(p) for p in np.split(x, ends)] for x in answers)
+            size = len(codes)
+            # Only a longer history needs the counts.
+            return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * size, [n] * size, counts if n < order else [b""] * size, codes, [0] * size, [0] * size])
 
         return looked_up
 
     def finish(rows, answers):
         rows, answers = in_order(rows), answers.to_pylist()
         tokens = Tokens(rows)
-        counts, codes = known(tokens, [a for a in answers if a["level"] == 1], 1)
-        if order > 1:
-            _, codes = known(tokens, answers, order)
+        counts, _ = known(tokens, answers, 1)
+        _, p = known(tokens, answers, order)
         n = len(rows)
         total, types = answers[0]["tokens"], answers[0]["types"]
         size = np.bincount(tokens.doc, minlength=n)
@@ -250,7 +250,7 @@ def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame
         return pa.table({
             "doc_id": rows["doc_id"], "learned": rows["learned"], "n_tokens": pa.array(size, pa.int64()),
             "n_known": pa.array(np.bincount(tokens.doc, counts > 0, n).astype(np.int64)), "train_tokens": pa.array([total] * n, pa.int64()),
-            "base_score": base, "score": np.bincount(tokens.doc, codes / -STEPS, n),
+            "base_score": base, "score": np.bincount(tokens.doc, np.log10(p), n),
         })
 
     grouped = buckets.docs.groupBy("bucket")
