@@ -123,7 +123,7 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     buckets = bucketed(docs)
     shards = buckets.shards(buckets.size / 90)
-    cells = max(12, buckets.size >> 21)
+    cells = max(12, buckets.size >> 19)
     asked = "shard int, bucket int, anchors binary, keys binary, twice binary"
     told = "bucket int, part int, codes binary"
     sent = "cell int, bucket int, start binary, size binary, text binary, done binary"
