@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 from pyspark.sql.types import DecimalType
 
 from sellstar.operators.quantiles import bucket_bounds_many, count_below
@@ -550,17 +551,18 @@ def previous_in_order(
     preceding non-empty range.
     """
     keys = list(group_by or [])
-    bounds = bucket_bounds_many(
-        df.where(F.col(sort_col).isNotNull()), [sort_col], buckets, rows_per_bucket
-    )[sort_col]
-    typ = df.schema[sort_col].dataType
+    typ, rank = df.schema[sort_col].dataType, F.col(sort_col)
+    if isinstance(typ, StringType):
+        # The first six bytes as a number, which rises with the text.
+        typ = DoubleType()
+        rank = F.conv(F.rpad(F.substring(F.hex(rank), 1, 12), 12, "0"), 16, 10).cast(typ)
+    df = df.withColumn("_rank", rank)
+    bounds = bucket_bounds_many(df.where("_rank IS NOT NULL"), ["_rank"], buckets, rows_per_bucket)["_rank"]
     lit_bounds = [F.lit(b).cast(typ) for b in bounds]
     rows = df.withColumn(
         "_bucket",
-        F.when(F.col(sort_col).isNull(), F.lit(-1)).otherwise(
-            count_below(F.col(sort_col), lit_bounds, 0)
-        ),
-    )
+        F.when(F.col("_rank").isNull(), F.lit(-1)).otherwise(count_below(F.col("_rank"), lit_bounds, 0)),
+    ).drop("_rank")
     part = keys + ["_bucket"]
     # NULL sort keys sort first, as in an ascending sort.
     w = Window.partitionBy(*part).orderBy(F.asc_nulls_first(sort_col))
@@ -571,16 +573,15 @@ def previous_in_order(
         F.max_by(F.col(value_col), F.struct(F.col(sort_col).isNotNull(), F.col(sort_col))).alias("_last")
     )
     edge = last.select(
-        *keys,
-        "_bucket",
+        *[F.col(c).alias(f"_edge_{c}") for c in part],
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_edge"),
     )
     return (
-        within.join(edge, part, "left")
+        within.join(edge, [F.col(c).eqNullSafe(F.col(f"_edge_{c}")) for c in part], "left")
         .withColumn(
             "previous_value", F.when(F.col("_first"), F.col("_edge")).otherwise(F.col("_prev"))
         )
-        .drop("_bucket", "_prev", "_first", "_edge")
+        .drop("_bucket", "_prev", "_first", "_edge", *[f"_edge_{c}" for c in part])
     )
 
 
@@ -646,7 +647,7 @@ def moving_stdevs(
     the row ``lookback_periods`` rows earlier (0 when absent); z against the
     mean and sample deviation of the previous ``trend_periods`` rows. Rows of
     the last ``test_periods`` complete days before ``as_of`` with z outside
-    the thresholds are returned. Windows run over per-day sums, one row per
+    the thresholds are returned; the lower one is signed, -3 for instance. Windows run over per-day sums, one row per
     day and group.
     """
     keys = list(group_by or [])
@@ -668,8 +669,8 @@ def moving_stdevs(
     trend = w.rowsBetween(-trend_periods, -1)
     mean, sd = F.avg("metric").over(trend), F.stddev_samp("metric").over(trend)
     scored = per.withColumn("z", (F.col("metric") - mean) / F.when(sd != 0, sd))
-    upper = sigma_threshold_upper or sigma_threshold
-    lower = -(sigma_threshold_lower or sigma_threshold)
+    upper = sigma_threshold if sigma_threshold_upper is None else sigma_threshold_upper
+    lower = -sigma_threshold if sigma_threshold_lower is None else sigma_threshold_lower
     first_day = as_of - dt.timedelta(days=test_periods)
     return scored.where(
         (F.col("date_day") >= F.lit(first_day))
@@ -706,10 +707,15 @@ def data_every_period(
         F.array().cast("array<int>")
     )
     spine = bounds.select("s", F.explode(steps).alias("_k")).select(
-        add_periods(F.col("s"), F.col("_k"), unit).alias("missing_date")
+        "_k", add_periods(F.col("s"), F.col("_k"), unit).alias("missing_date")
+    )
+    # A date belongs to the spine period, of `interval` units, that it falls in.
+    k = periods_between(F.col("s"), trunc(F.col("_d")), unit)
+    present = (
+        rows.select(d.alias("_d")).where("_d IS NOT NULL").distinct().crossJoin(F.broadcast(bounds))
+        .select((k - F.pmod(k, F.lit(interval))).alias("_k")).distinct()
     )
-    present = rows.select(trunc(d).alias("missing_date")).where(F.col("missing_date").isNotNull()).distinct()
-    gaps = spine.join(present, "missing_date", "left_anti")
+    gaps = spine.join(present, "_k", "left_anti").select("missing_date")
     if exclusion_condition is not None:
         gaps = _filter(gaps, exclusion_condition)
     return gaps

@@ -16,7 +16,7 @@ from sellstar.functions.money import MONEY_TOTAL
 from sellstar.operators import quality as Q
 from sellstar.plans.models import Models
 from sellstar.session import ensure_utc
-from sellstar.sources.raw import read_raw
+from sellstar.sources.raw import table_path
 
 # Valid order statuses and payment types of the marketplace.
 ORDER_STATUSES = [
@@ -203,7 +203,7 @@ def check_row_count_other_table(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def check_schema_contract(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.schema_ordered_columns(read_raw(spark, base_dir, "raw_products"), PRODUCT_COLUMNS_SPELLED)
+    return Q.schema_ordered_columns(spark.read.parquet(table_path(base_dir, "raw_products")), PRODUCT_COLUMNS_SPELLED)
 
 
 def check_values_in_set(spark: SparkSession, base_dir: str) -> DataFrame:

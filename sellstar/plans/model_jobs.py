@@ -106,12 +106,13 @@ def build_star_schema_models(spark: SparkSession, base_dir: str) -> tuple[Models
 
 
 def build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build every model and report its kind and row count.
+    """Build every model and report its kind and row count; staging models become temporary views.
 
     Row counts of all twelve models come from one job: each model contributes
     a one-row count aggregate and the rows are unioned.
     """
     m, stored = build_star_schema_models(spark, base_dir)
+    m.register_views()
     counts = []
     for name in STAGING_MODELS:
         counts.append(

@@ -59,8 +59,8 @@ def read_extract(
 TEXT_COLUMN_SUFFIXES = ("_id", "_zip_code_prefix", "_timestamp", "_date", "_at")
 
 
-def infer_extract_schema(spark: SparkSession, path: str, sample_ratio: float = 0.1) -> StructType:
-    """Infer column types from a sample of a CSV extract, keeping ids, zip
+def infer_extract_schema(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> StructType:
+    """Infer column types from a CSV extract, or from a share of its rows, keeping ids, zip
     prefixes and time texts as strings."""
     inferred = (
         spark.read.option("header", True)

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from sellstar.sources.csv_io import LOADED_AT_FORMAT
 
+# The file source skips files a week older than the newest unless told otherwise.
+ANY_AGE = "36500d"
+
 
 def load_new_files(
     spark: SparkSession,
@@ -24,7 +27,9 @@ def load_new_files(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append every CSV file under ``source_dir`` not loaded before to the
-    Parquet table at ``target_dir``; return the whole loaded table."""
+    Parquet table at ``target_dir``; return the whole loaded table.
+
+    Files count whatever their date, and a malformed row stops the load."""
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
@@ -34,6 +39,9 @@ def load_new_files(
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", LOADED_AT_FORMAT)
         .option("recursiveFileLookup", True)
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from sellstar.sources.incremental import ANY_AGE
 from sellstar.functions.money import MONEY_TOTAL
 from sellstar.sources.raw import stream_path
 from sellstar.operators.staging import parse_order_items
@@ -41,7 +42,7 @@ def run_monthly_revenue(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the item files at ``items_path`` and return the running totals."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = monthly_revenue(reader.parquet(stream_path(items_path)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from sellstar.sources.incremental import ANY_AGE
 from sellstar.sources.raw import stream_path
 from sellstar.operators.staging import parse_orders
 
@@ -134,7 +135,7 @@ def upsert_orders(
 ) -> DataFrame:
     """Stream raw order files (Parquet) at ``raw_orders_path`` into the target
     and return the current table."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     upsert_stream(spark, reader.parquet(stream_path(raw_orders_path)), target_dir, checkpoint_dir)

@@ -27,24 +27,18 @@ def test_checks_find_violations_in_the_data(spark, sf001):
 
 
 @pytest.fixture(scope="module")
-def data_test(spark):
-    # small made-up table in the shape of the expectation package's fixture
+def parcels(spark):
+    # made up for these tests: parcels of one depot, two of them on one day
     return spark.createDataFrame(
-        [
-            (1, "2020-10-21", 0.0, 1.0, "a", "b", None),
-            (2, "2020-10-22", 1.0, 0.0, "b", "ab", None),
-            (3, "2020-10-23", 0.5, 0.5, "c", "abc", None),
-            (4, "2020-10-23", 0.5, 0.5, "c", "abcd", None),
-        ],
-        "idx int, date_col string, col_numeric_a double, col_numeric_b double, "
-        "col_string_a string, col_string_b string, col_null string",
+        [(11, "2018-03-01", "b", None), (12, "2018-03-04", "bay", None), (13, "2018-03-09", "cab", None), (14, "2018-03-09", "abbey", None)],
+        "parcel int, day string, shelf string, note string",
     )
 
 
-def test_compound_unique_null_handling(data_test):
-    cols = ["date_col", "col_null"]
-    assert Q.compound_unique(data_test, cols, "all_values_are_missing").count() == 1
-    assert Q.compound_unique(data_test, cols, "any_value_is_missing").count() == 0
+def test_compound_unique_null_handling(parcels):
+    cols = ["day", "note"]
+    assert Q.compound_unique(parcels, cols, "all_values_are_missing").count() == 1
+    assert Q.compound_unique(parcels, cols, "any_value_is_missing").count() == 0
 
 
 def test_null_passes_between_but_fails_in_set(spark):
@@ -55,11 +49,11 @@ def test_null_passes_between_but_fails_in_set(spark):
     assert out == {(None, "unexpected"), (7, "unexpected"), (2, "missing")}
 
 
-def test_not_like_pattern_list_semantics(data_test):
+def test_not_like_pattern_list_semantics(parcels):
     # 'any' rejects only rows matching every pattern; 'all' rejects a match of one
     pats = ["%a%", "%b%"]
-    assert Q.not_like_patterns(data_test, "col_string_b", pats, "any").count() == 3
-    assert Q.not_like_patterns(data_test, "col_string_b", pats, "all").count() == 4
+    assert Q.not_like_patterns(parcels, "shelf", pats, "any").count() == 3
+    assert Q.not_like_patterns(parcels, "shelf", pats, "all").count() == 4
 
 
 def test_increasing_handles_ungrouped_ties_and_nulls(spark):
@@ -94,11 +88,11 @@ def test_equal_expression_missing_side_is_zero(spark):
     assert out == {"b": (2.0, 0), "c": (0, 3.0)}
 
 
-def test_schema_rules(spark, data_test):
+def test_schema_rules(spark, parcels):
     out = Q.schema_rules(
-        data_test,
-        [("exists", ("idx", 1)), ("type", ("idx", "bigint")), ("type_in", ("missing", ["int"])),
-         ("column_count_equal", 7), ("columns_contain", ["nope"])],
+        parcels,
+        [("exists", ("parcel", 1)), ("type", ("parcel", "bigint")), ("type_in", ("missing", ["int"])),
+         ("column_count_equal", 4), ("columns_contain", ["nope"])],
     ).collect()
     assert [(r.rule) for r in out] == ["type", "columns_contain"]
 
@@ -131,19 +125,49 @@ def test_distinct_count_forms_and_casing_summary(spark):
     assert [r.v_lower for r in Q.consistent_casing(df, "v").collect()] == ["x"]
 
 
-def test_pattern_lists_and_row_count_equal(data_test):
+def test_pattern_lists_and_row_count_equal(parcels):
     # LIKE list: 'any' fails rows matching no pattern; 'all' fails rows missing one
-    assert Q.like_patterns(data_test, "col_string_b", ["%a%", "%d%"], "any").count() == 1
-    assert Q.like_patterns(data_test, "col_string_b", ["%a%", "%b%"], "all").count() == 1
+    assert Q.like_patterns(parcels, "shelf", ["%a%", "%d%"], "any").count() == 1
+    assert Q.like_patterns(parcels, "shelf", ["%a%", "%b%"], "all").count() == 1
     # negative regex list with 'any' fails only rows matching every pattern
-    assert Q.not_regex_patterns(data_test, "col_string_b", ["a", "c"], "any").count() == 2
-    assert Q.not_regex_patterns(data_test, "col_string_b", ["a", "c"], "all").count() == 3
-    assert Q.regex_patterns(data_test, "col_string_b", ["^a", "d$"], "any").count() == 1
-    assert Q.row_count_equal(data_test, 4).count() == 0
-    assert Q.row_count_equal(data_test, 2, group_by=["col_string_a"]).count() == 2
+    assert Q.not_regex_patterns(parcels, "shelf", ["a", "c"], "any").count() == 1
+    assert Q.not_regex_patterns(parcels, "shelf", ["a", "c"], "all").count() == 3
+    assert Q.regex_patterns(parcels, "shelf", ["^a", "d$"], "any").count() == 3
+    assert Q.row_count_equal(parcels, 4).count() == 0
+    assert Q.row_count_equal(parcels, 2, group_by=["day"]).count() == 2
 
 
-def test_grouped_expression(data_test):
-    out = Q.expression_is_true(data_test, "sum(col_numeric_a) > 0.5", group_by=["col_string_a"])
-    assert sorted(r.col_string_a for r in out.collect()) == ["a"]
-    assert Q.expression_is_true(data_test, "col_numeric_a + col_numeric_b = 1").count() == 0
+def test_grouped_expression(parcels):
+    out = Q.expression_is_true(parcels, "sum(parcel) > 12", group_by=["day"])
+    assert sorted(r.day for r in out.collect()) == ["2018-03-01", "2018-03-04"]
+    assert Q.expression_is_true(parcels, "parcel > 10").count() == 0
+
+
+def test_row_checks_find_planted_violations(spark):
+    df = spark.createDataFrame([(1, "ab", 2.0), (2, None, 4.0), (3, "abc", 9.0)], "k int, code string, v double")
+    assert [r.k for r in Q.not_null(df, "code").collect()] == [2]
+    assert [r.k for r in Q.values_not_in_set(df, "code", ["abc"]).collect()] == [3]
+    assert [r.k for r in Q.length_equal(df, "code", 2).collect()] == [3]
+
+
+def test_order_is_checked_alike_in_ranges(spark):
+    rows = [(g, f"k{i:03d}", float(i)) for g in ("a", None) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, s string, v double")
+    for rows_per_bucket in (1000, 10):
+        out = Q.previous_in_order(df, "v", "s", ["g"], rows_per_bucket=rows_per_bucket)
+        assert out.where("previous_value IS NULL").count() == 2
+        assert out.where("previous_value = v - 1").count() == 118
+
+
+def test_periods_of_several_days(spark):
+    days = spark.createDataFrame([("2020-01-01",), ("2020-01-04",), ("2020-01-09",)], "d string")
+    gaps = Q.data_every_period(days, "d", interval=2).collect()
+    assert sorted(str(r.missing_date) for r in gaps) == ["2020-01-05", "2020-01-07"]
+
+
+def test_signed_lower_bound(spark):
+    rows = [(f"2020-01-{d:02d}", 100.0 + d % 2) for d in range(1, 20)] + [("2020-01-20", 1.0)]
+    df = spark.createDataFrame(rows, "d string, v double")
+    for lower in (None, -3.0):
+        out = Q.moving_stdevs(df, "v", "d", dt.date(2020, 1, 21), take_diffs=False, take_logs=False, sigma_threshold_lower=lower)
+        assert [str(r.date_day) for r in out.collect()] == ["2020-01-20"]

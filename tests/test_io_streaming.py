@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 
@@ -139,3 +141,26 @@ def test_running_totals_with_no_files_yet(spark):
     _os.makedirs(f"{root}/src")
     got = run_monthly_revenue(spark, f"{root}/src", RAW_SCHEMAS["raw_order_items"], f"{root}/t", f"{root}/c")
     assert got.count() == 0 and got.columns == ["month", "item_lines", "revenue", "late_lines"]
+
+
+def test_old_files_are_loaded_and_bad_rows_stop_the_load(spark, tmp_path):
+    import os
+    import time
+
+    from pyspark.sql.types import StructType
+
+    from sellstar.sources.incremental import load_new_files
+
+    schema = StructType.fromDDL("order_id string, price double")
+    source = tmp_path / "in"
+    source.mkdir()
+    # made-up extracts, one of them dated ten days before the other
+    (source / "new.csv").write_text("order_id,price\na,1.5\n")
+    (source / "old.csv").write_text("order_id,price\nb,2.5\n")
+    old = time.time() - 10 * 86400
+    os.utime(source / "old.csv", (old, old))
+    load = lambda: load_new_files(spark, str(source), schema, str(tmp_path / "out"), str(tmp_path / "state"))
+    assert {r.order_id for r in load().collect()} == {"a", "b"}
+    (source / "bad.csv").write_text("order_id,price\nc,cheap\n")
+    with pytest.raises(Exception, match="(?i)malformed|failed"):
+        load()
