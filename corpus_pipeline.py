@@ -12,31 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellstar.llm import decontaminate, near_duplicates, pieces, quality, repeated_passages
+from sellstar.llm.exchange import small_batches
 from sellstar.session import shared_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, takes for good."""
+    small_batches(spark)
     return quality.score(docs, quality.quality_weights(spark, base_dir)).where("score >= 0.5").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group whose word shingles are largely the same."""
+    small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of 20 words or more that stood earlier in the corpus."""
+    small_batches(spark)
     return repeated_passages.without_repeats(docs)
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
+    small_batches(spark)
     return decontaminate.without_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with the ids of their pieces and their number; `text` is decoded from the ids."""
+    small_batches(spark)
     coded = pieces.decode(pieces.encode(docs, pieces.model_path()), pieces.model_path())
     return coded.select(*docs.columns, "ids", F.size("ids").cast("long").alias("n_tokens"))
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 2 << 20
@@ -25,6 +25,11 @@ BUCKET_BYTES = 2 << 20
 SHARD_ENTRIES = 1_000_000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few MB at a time; Spark's default of 10,000 rows holds tens of MB of them, several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 class Buckets(NamedTuple):
     """`docs` has doc_id, text and bucket; `size` is the sum of the texts' bytes."""
 

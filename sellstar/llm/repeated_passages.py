@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellstar.llm.exchange import bucketed, deal, firsts, in_order, pack, pack_rising, table, unpack, unpack_rising
-from sellstar.llm.text import SPACED, Words, covered, flat, room, runs, word_keys, words
+from sellstar.llm.text import SPACED, Words, covered, flat, room, runs, slices, word_keys, words
 
 WINDOW = 20
 LAST = np.iinfo(np.int64).max
@@ -159,7 +159,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
 
     def cleared(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = batch["text"].to_pylist()
             for i, cut in enumerate(batch["cut"].to_pylist()):
                 if cut:
