@@ -346,58 +346,28 @@ def payments_per_order(stg_payments: DataFrame) -> DataFrame:
 
 
 def approx_rfm_cut_points(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Approximate quintile cut points, one row per (metric, quantile)."""
-    rows = None
-    for col in ("recency_days", "frequency", "monetary"):
-        agg = metrics.where(F.col(col).isNotNull()).agg(
-            F.percentile_approx(F.col(col).cast("double"), RFM_PROBS, accuracy).alias("cuts")
-        )
-        part = agg.select(
-            F.lit(col).alias("metric"),
-            F.posexplode("cuts").alias("i", "cut_point"),
-        ).select(
-            "metric",
-            F.element_at(F.array(*[F.lit(p) for p in RFM_PROBS]), F.col("i") + 1)
-            .cast("double")
-            .alias("quantile"),
-            F.col("cut_point").cast("double").alias("cut_point"),
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    """Approximate quintile cut points, one row per (metric, quantile), from one pass."""
+    cuts = metrics.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), RFM_PROBS, accuracy).alias(c) for c, _ in RFM_COLUMNS]
+    )
+    rows = [
+        F.struct(F.lit(c).alias("metric"), F.lit(p).alias("quantile"), F.col(c)[i].alias("cut_point"))
+        for c, _ in RFM_COLUMNS
+        for i, p in enumerate(RFM_PROBS)
+    ]
+    return cuts.select(F.inline(F.array(*rows))).where("cut_point IS NOT NULL")
 
 
-def approx_monthly_buyers(
-    fact_orders: DataFrame, dim_customers: DataFrame, rsd: float = 0.01, exact_below: int = 150
-) -> DataFrame:
-    """Estimated distinct buying persons per purchase month.
+def approx_monthly_buyers(fact_orders: DataFrame, dim_customers: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct buying persons per purchase month, from one theta sketch each.
 
-    A HyperLogLog++ sketch per month (merged map-side) gives the estimate.
-    Months whose estimate is small are recounted exactly over just their
-    rows, so small months are exact while large ones stay one-pass.
+    A sketch keeps up to ``2 ** log_size`` hashed persons: months with fewer are
+    exact, and the others have a standard error below one percent.
     """
-    month = F.concat_ws(
-        "-", F.substring("date_key", 1, 4), F.substring("date_key", 5, 2)
-    ).alias("month")
+    month = F.concat_ws("-", F.substring("date_key", 1, 4), F.substring("date_key", 5, 2)).alias("month")
     people = dim_customers.select("customer_key", "customer_unique_id").distinct()
-    buys = (
-        fact_orders.select("customer_key", month)
-        .join(people, "customer_key")
-        .select("month", "customer_unique_id")
-    )
-    est = buys.groupBy("month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("estimate")
-    )
-    small = est.where(F.col("estimate") <= exact_below).select("month")
-    exact = (
-        buys.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("customer_unique_id").alias("exact"))
-    )
-    return (
-        est.join(exact, "month", "left")
-        .select(
-            "month",
-            F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("buyers"),
-        )
-        .orderBy("month")
-    )
+    buys = fact_orders.select("customer_key", month).distinct().join(people, "customer_key")
+    # Sketches pass over empty texts, but a blank id is a person too.
+    person = F.concat(F.lit("#"), "customer_unique_id")
+    sketches = buys.groupBy("month").agg(F.theta_sketch_agg(person, log_size).alias("sketch"))
+    return sketches.select("month", F.theta_sketch_estimate("sketch").cast("double").alias("buyers")).orderBy("month")

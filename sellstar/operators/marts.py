@@ -88,18 +88,22 @@ def check_calendar_covers(raw_orders: DataFrame, first: str | dt.date, last: str
         )
 
 
-def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame, *more: str) -> DataFrame:
     """One row per (item, matching order version); orphan items drop out.
 
+    Columns of either input that are named in ``more`` are added at the end.
+
     An inner equi-join on the exact order id: sort-merge on ``order_id`` at
     scale, with AQE free to switch to a broadcast when one side turns out
     small. No status filter.
     """
     items = stg_order_items.select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
+        *[c for c in more if c in stg_order_items.columns],
     )
     orders = stg_orders.select(
-        F.col("order_id").alias("o_order_id"), "customer_id", "order_purchase_date"
+        F.col("order_id").alias("o_order_id"), "customer_id", "order_purchase_date",
+        *[c for c in more if c in stg_orders.columns],
     )
     total = (F.col("price") + F.col("freight_value")).cast(MONEY)
     return items.join(orders, items["order_id"] == orders["o_order_id"], "inner").select(
@@ -117,4 +121,5 @@ def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
         F.round(F.try_divide(F.col("freight_value"), total), 6)
         .cast("decimal(38,6)")
         .alias("freight_percentage"),
+        *more,
     )
