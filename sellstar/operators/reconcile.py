@@ -23,7 +23,8 @@ def revenue_reconciliation(
     """
     fact_total = fact_orders.agg(money_sum("total_sale_amount").alias("fact_total"))
     named = dim_products.where(F.col("category_name").isNotNull()).select("product_key")
-    uncategorised = fact_orders.join(named, "product_key", "left_anti").agg(
+    per_product = fact_orders.groupBy("product_key").agg(F.sum("total_sale_amount").alias("total_sale_amount"))
+    uncategorised = per_product.join(named, "product_key", "left_anti").agg(
         F.sum("total_sale_amount").alias("x")
     )
     monthly_total = monthly.agg(F.sum("revenue").alias("other_total")).select(

@@ -83,13 +83,15 @@ def top_categories_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _models(spark, base_dir)
-    monthly = analytics.monthly_sales(m.fact_orders, m.dim_date)
-    categories = analytics.category_totals(m.fact_orders, m.dim_products)
+    # Joined once and stored in the shared folder for all measures.
+    facts = m.fact_orders.checkpoint()
+    monthly = analytics.monthly_sales(facts, m.dim_date)
+    categories = analytics.category_totals(facts, m.dim_products)
     segments = analytics.segment_summary(
-        analytics.rfm_segments(analytics.rfm_metrics(m.fact_orders, m.dim_customers))
+        analytics.rfm_segments(analytics.rfm_metrics(facts, m.dim_customers))
     )
     return reconcile.revenue_reconciliation(
-        m.fact_orders, monthly, categories, m.dim_products, segments
+        facts, monthly, categories, m.dim_products, segments
     )
 
 

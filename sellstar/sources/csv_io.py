@@ -121,3 +121,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("timestampFormat", LOADED_AT_FORMAT)
         .csv(path)
     )
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``write_csv`` wrote, as text: ``""`` is a blank text and an empty field NULL."""
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+    # No field holds this character; with the default, "", blank texts would be NULL too.
+    return reader.option("nullValue", "\u0000").option("emptyValue", "").csv(path)

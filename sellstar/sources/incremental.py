@@ -9,7 +9,11 @@ which turns the stream into a restartable batch load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellstar.sources.csv_io import LOADED_AT_FORMAT
@@ -55,3 +59,41 @@ def load_new_files(
     )
     query.awaitTermination()
     return spark.read.schema(schema).parquet(target_dir)
+
+
+def _state_number(spark: SparkSession, table_path: str, log_path: str) -> int:
+    """Number of the stream state that fits the table's files, which are added to the log.
+
+    It rises when a file logged for the present state is gone or has changed.
+    """
+    file = ["file_path", "file_modification_time"]
+    files = spark.read.parquet(table_path).select(*[f"_metadata.{c}" for c in file]).distinct()
+    try:
+        log = spark.read.parquet(log_path)
+        state = log.agg(F.max("state")).first()[0]
+        logged = log.where(F.col("state") == state)
+        if logged.join(files, file, "left_anti").head(1):
+            state += 1
+        else:
+            files = files.join(logged, file, "left_anti")
+    except AnalysisException:
+        state = 0
+    if files.head(1):
+        files.withColumn("state", F.lit(state)).write.mode("append").parquet(log_path)
+    return state
+
+
+def run_for_table(spark: SparkSession, table_path: str, root: str, run: Callable[[str], DataFrame]) -> DataFrame:
+    """Run a stream over a Parquet table with its state and target in a folder below ``root``.
+
+    The stream resumes while files are only added. When the table was replaced,
+    it starts anew in a folder of its own, so that no row counts twice or is
+    missed. ``run`` takes the folder and returns the result.
+    """
+    state = _state_number(spark, table_path, f"{root}/files")
+    while True:
+        result = run(f"{root}/{state}")
+        after = _state_number(spark, table_path, f"{root}/files")
+        if after == state:
+            return result
+        state = after

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sellstar.plans import analysis_jobs, io_jobs
 from sellstar.plans.models import Models
+from sellstar.sources.csv_io import read_csv, write_csv
 from sellstar.sources.raw import RAW_SCHEMAS, read_raw
 from sellstar.streaming.monthly_revenue import monthly_revenue, run_monthly_revenue
 from sellstar.streaming.order_upsert import upsert_orders
@@ -118,11 +119,8 @@ def test_every_export_reads_back_as_its_rows(spark, sf0001):
     top = analytics.category_performance(m.fact_orders, m.dim_products, top_n=None).where("revenue_rank <= 15")
     rfm = analytics.rfm_segments(analytics.rfm_metrics(m.fact_orders, m.dim_customers))
     for name, df in (("top_categories", top), ("customer_rfm", rfm)):
-        back = spark.read.option("header", True).csv(os.path.join(out, name))
-        # the file writes a blank text as "" and NULL as an empty field, but the
-        # default reader turns both into NULL, so compare them as one
-        back = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in back.columns])
-        mine = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
+        back = read_csv(spark, os.path.join(out, name))
+        mine = df.select(*[F.col(c).cast("string") for c in df.columns])
         assert back.columns == df.columns
         assert back.exceptAll(mine).count() == 0 and mine.exceptAll(back).count() == 0, name
 
@@ -164,3 +162,24 @@ def test_old_files_are_loaded_and_bad_rows_stop_the_load(spark, tmp_path):
     (source / "bad.csv").write_text("order_id,price\nc,cheap\n")
     with pytest.raises(Exception, match="(?i)malformed|failed"):
         load()
+
+
+def test_blank_and_null_texts_differ_after_an_export(spark):
+    path = _scratch() + "/texts"
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", 'x "y", z')], "id string, value string")
+    write_csv(rows, path)
+    assert sorted(read_csv(spark, path).collect()) == sorted(rows.collect())
+
+
+def test_streams_start_anew_when_their_table_is_replaced(spark, sf0001):
+    base = _scratch()
+    for table in ("raw_orders", "raw_order_items"):
+        rows = read_raw(spark, sf0001, table)
+        for mode in ("overwrite", "append", "overwrite"):
+            rows.write.mode(mode).parquet(f"{base}/{table}.parquet")
+            if table == "raw_orders":
+                orders = io_jobs.stream_order_upsert(spark, base)
+                assert orders.count() == Models(spark, base).stg_orders.select("order_id").distinct().count()
+            else:
+                got, want = io_jobs.stream_monthly_revenue(spark, base), monthly_revenue(read_raw(spark, base, table))
+                assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
