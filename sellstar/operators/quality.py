@@ -538,7 +538,6 @@ def distinct_count_other_table(
 
 def previous_in_order(
     df: DataFrame, value_col: str, sort_col: str, group_by: Sequence[str] | None = None,
-    buckets: int = 256,
     rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Attach ``previous_value``: the value of the preceding row by ``sort_col``
@@ -557,7 +556,7 @@ def previous_in_order(
         typ = DoubleType()
         rank = F.conv(F.rpad(F.substring(F.hex(rank), 1, 12), 12, "0"), 16, 10).cast(typ)
     df = df.withColumn("_rank", rank)
-    bounds = bucket_bounds_many(df.where("_rank IS NOT NULL"), ["_rank"], buckets, rows_per_bucket)["_rank"]
+    bounds = bucket_bounds_many(df.where("_rank IS NOT NULL"), ["_rank"], rows_per_bucket)["_rank"]
     lit_bounds = [F.lit(b).cast(typ) for b in bounds]
     rows = df.withColumn(
         "_bucket",

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 from pyspark.errors import AnalysisException
@@ -100,6 +101,21 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table with the columns and types that its files have.
+
+    For profiles, which should show columns that were added or changed type. Times
+    stored without a zone are read as UTC timestamps, as in ``read_raw``. A
+    declared column that the files lack is an error.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    missing = [c for c in RAW_SCHEMAS[name].names if c not in df.columns]
+    if missing:
+        raise ValueError(f"{name} lacks its declared columns {', '.join(missing)}")
+    zoneless = [f.name for f in df.schema if f.dataType == TimestampNTZType()]
+    return df.withColumns({c: df[c].cast("timestamp") for c in zoneless})
+
+
 def try_read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
     """The raw table, or None when it has not been landed."""
     try:
