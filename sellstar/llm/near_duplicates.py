@@ -172,20 +172,24 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             keys = set_keys(own, at)
             one = np.unique(keys[np.diff(at) > 0], return_index=True)[1]
             one = np.flatnonzero(np.diff(at) > 0)[one]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[one]), pa.array([own[at[i] : at[i + 1]].tobytes() for i in one], pa.binary())], ["text_key", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[one]), batch["text"].take(pa.array(one))], ["text_key", "text"])
 
     def compared(rows):
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]]
+        sets = []
+        for part in slices(rows):
+            own, at = shingles(part["text"])
+            sets += np.split(own, at[1:-1])
         keys = rows["text_key"].to_numpy()
         n, ties = linked(sets, rows["block"].to_numpy(), rows["copies"].to_numpy(), threshold)
         own = [[keys[i], keys[i], n[i]] for i in np.flatnonzero(n)] + [[keys[i], keys[j], 0] for i, j in ties]
         return table("a long, b long, n long", list(zip(*own, strict=True)) if own else [[], [], []])
 
+    # Texts travel, not their shingles: those are cheap to find again and don't compress.
     # Groups of more than BLOCK texts are dealt into blocks, and each pair of blocks meets once.
     size = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = groups.join(size, "group").select("group", "blocks", F.col("node").alias("text_key"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     member = dealt.join(texts.select("text_key", "copies"), "text_key")
-    contents = docs.select("text").mapInArrow(sent, "text_key long, shingles binary").join(member, "text_key").dropDuplicates(["text_key"])
+    contents = docs.select("text").mapInArrow(sent, "text_key long, text string").join(member, "text_key").dropDuplicates(["text_key"])
     # A block also meets itself; if there are several, in a task of its own.
     meets = F.expr("transform(sequence(0, blocks - 1), other -> struct(least(block, other) AS low, greatest(block, other) AS high))")
     found = contents.withColumn("meet", F.explode(meets)).groupBy("group", "meet").applyInArrow(compared, "a long, b long, n long").checkpoint()
