@@ -169,7 +169,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def coded(batches):
         codec = Codec(model_file)
-        for batch in (part for whole in batches for part in slices(whole, size=4 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, size=1 << 20)):
             ids, bounds = codec.encode(*flat(batch["text"]))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "ids"])
