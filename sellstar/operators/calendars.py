@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellstar.functions import dates as D
 
-PERIODS = ("day", "week", "month")
+PERIODS = ("hour", "day", "week", "month", "quarter", "year")
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -35,6 +35,13 @@ def periods_between(start: Column, end: Column, datepart: str) -> Column:
         return D.weeks_between(end, start)
     if datepart == "month":
         return D.months_between_starts(end, start)
+    if datepart == "quarter":
+        return (F.year(end) - F.year(start)) * 4 + F.quarter(end) - F.quarter(start)
+    if datepart == "year":
+        return F.year(end) - F.year(start)
+    if datepart == "hour":
+        a, b = (F.unix_seconds(F.date_trunc("hour", c)) for c in (start, end))
+        return ((b - a) / 3600).cast("int")
     raise ValueError(f"unsupported datepart {datepart!r}; use one of {PERIODS}")
 
 
@@ -45,13 +52,26 @@ def add_periods(start: Column, k: Column, datepart: str) -> Column:
         return F.date_add(start, k * 7)
     if datepart == "month":
         return F.add_months(start, k)
+    if datepart == "quarter":
+        return F.add_months(start, k * 3)
+    if datepart == "year":
+        return F.add_months(start, k * 12)
+    if datepart == "hour":
+        return start.cast("timestamp") + F.make_dt_interval(hours=k)
     raise ValueError(f"unsupported datepart {datepart!r}; use one of {PERIODS}")
 
 
+def period_start(time: Column, datepart: str) -> Column:
+    """Start of the period that ``time`` is in: a timestamp for hours, else a date."""
+    if datepart == "hour":
+        return F.date_trunc("hour", time)
+    return F.to_date(time) if datepart == "day" else F.date_trunc(datepart, time).cast("date")
+
+
 def spine_from_bounds(
     bounds: DataFrame, start: str, end: str, datepart: str = "day", name: str = "date_day"
 ) -> DataFrame:
-    """Dates ``start + k periods`` for k = 0 .. n-1, n = boundaries crossed.
+    """Dates (for hours, timestamps) ``start + k periods`` for k = 0 .. n-1, n = boundaries crossed.
 
     ``bounds`` is a one-row DataFrame holding the two dates; the end is
     excluded, and a start on or after the end gives no rows.

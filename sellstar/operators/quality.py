@@ -638,19 +638,22 @@ def moving_stdevs(
     group_by: Sequence[str] | None = None, lookback_periods: int = 1, trend_periods: int = 7,
     test_periods: int = 14, sigma_threshold: float = 3.0,
     sigma_threshold_upper: float | None = None, sigma_threshold_lower: float | None = None,
-    take_diffs: bool = True, take_logs: bool = True,
+    take_diffs: bool = True, take_logs: bool = True, period: str = "day",
 ) -> DataFrame:
-    """Daily anomaly test of a summed metric against its recent moving spread.
+    """Anomaly test of a metric summed by ``period`` against its recent moving spread.
 
-    Per day x = sum(value); v = ln(x) (0 for 0 or NULL) or x; d = v minus v of
+    Per period x = sum(value); v = ln(x) (0 for 0 or NULL) or x; d = v minus v of
     the row ``lookback_periods`` rows earlier (0 when absent); z against the
     mean and sample deviation of the previous ``trend_periods`` rows. Rows of
-    the last ``test_periods`` complete days before ``as_of`` with z outside
-    the thresholds are returned; the lower one is signed, -3 for instance. Windows run over per-day sums, one row per
-    day and group.
+    the last ``test_periods`` complete periods before ``as_of`` with z outside
+    the thresholds are returned; the lower one is signed, -3 for instance.
+    ``date_day`` is the start of the period, a timestamp for hours. Windows run
+    over the sums, one row per period and group.
     """
+    from sellstar.operators.calendars import add_periods, period_start
+
     keys = list(group_by or [])
-    per = df.groupBy(*keys, F.to_date(date_col).alias("date_day")).agg(
+    per = df.groupBy(*keys, period_start(F.col(date_col), period).alias("date_day")).agg(
         F.sum(value_col).cast("double").alias("_x")
     )
     if take_logs:
@@ -670,10 +673,10 @@ def moving_stdevs(
     scored = per.withColumn("z", (F.col("metric") - mean) / F.when(sd != 0, sd))
     upper = sigma_threshold if sigma_threshold_upper is None else sigma_threshold_upper
     lower = -sigma_threshold if sigma_threshold_lower is None else sigma_threshold_lower
-    first_day = as_of - dt.timedelta(days=test_periods)
+    end = period_start(F.lit(as_of), period)
     return scored.where(
-        (F.col("date_day") >= F.lit(first_day))
-        & (F.col("date_day") < F.lit(as_of))
+        (F.col("date_day") >= add_periods(end, F.lit(-test_periods), period))
+        & (F.col("date_day") < end)
         & ((F.col("z") > upper) | (F.col("z") < lower))
     ).select(*keys, "date_day", "metric", "z")
 
@@ -683,35 +686,33 @@ def data_every_period(
     row_condition: Cond = None, test_start_date: dt.date | None = None,
     test_end_date: dt.date | None = None, exclusion_condition: Cond = None,
 ) -> DataFrame:
-    """Spine periods without rows, as ``missing_date``.
+    """Spine periods (hours to years) without rows, as ``missing_date``.
 
     Bounds default to the data's first and last date, end excluded; the spine
     starts at the truncated start so it aligns with truncated data.
     ``exclusion_condition`` (on ``missing_date``) keeps the gaps it is true for.
     """
-    from sellstar.operators.calendars import add_periods, periods_between
+    from sellstar.operators.calendars import add_periods, period_start, periods_between
 
     rows = _filter(df, row_condition)
-    d = F.to_date(date_col)
-    unit = {"day": "day", "week": "week", "month": "month"}[date_part]
-    trunc = (lambda c: c) if unit == "day" else (lambda c: F.date_trunc(unit, c).cast("date"))
+    d = F.to_timestamp(date_col) if date_part == "hour" else F.to_date(date_col)
     bounds = rows.agg(F.min(d).alias("s"), F.max(d).alias("e"))
     if test_start_date is not None:
         bounds = bounds.withColumn("s", F.lit(test_start_date))
     if test_end_date is not None:
         bounds = bounds.withColumn("e", F.lit(test_end_date))
-    bounds = bounds.select(trunc(F.col("s")).alias("s"), F.col("e"))
-    n = periods_between(F.col("s"), F.col("e"), unit)
+    bounds = bounds.select(period_start(F.col("s"), date_part).alias("s"), F.col("e"))
+    n = periods_between(F.col("s"), F.col("e"), date_part)
     steps = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(interval))).otherwise(
         F.array().cast("array<int>")
     )
     spine = bounds.select("s", F.explode(steps).alias("_k")).select(
-        "_k", add_periods(F.col("s"), F.col("_k"), unit).alias("missing_date")
+        "_k", add_periods(F.col("s"), F.col("_k"), date_part).alias("missing_date")
     )
     # A date belongs to the spine period, of `interval` units, that it falls in.
-    k = periods_between(F.col("s"), trunc(F.col("_d")), unit)
+    k = periods_between(F.col("s"), F.col("_d"), date_part)
     present = (
-        rows.select(d.alias("_d")).where("_d IS NOT NULL").distinct().crossJoin(F.broadcast(bounds))
+        rows.select(period_start(d, date_part).alias("_d")).where("_d IS NOT NULL").distinct().crossJoin(F.broadcast(bounds))
         .select((k - F.pmod(k, F.lit(interval))).alias("_k")).distinct()
     )
     gaps = spine.join(present, "_k", "left_anti").select("missing_date")

@@ -118,3 +118,11 @@ def test_relative_dates_and_conversions(spark):
     assert out.months == 1
     with pytest.raises(ValueError):
         D.from_unixtimestamp("e", "days")
+
+
+def test_spines_of_other_periods(spark):
+    spine = lambda end, part: [str(r.date_day) for r in calendars.date_spine(spark, "2020-01-01", end, part).collect()]
+    assert spine("2020-10-02", "quarter") == ["2020-01-01", "2020-04-01", "2020-07-01"]
+    assert spine("2022-03-01", "year") == ["2020-01-01", "2021-01-01"]
+    hours = spine("2020-01-02", "hour")
+    assert len(hours) == 24 and hours[-1] == "2020-01-01 23:00:00"

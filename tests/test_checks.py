@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sellstar.operators import quality as Q
 from sellstar.plans import check_jobs, check_sql
@@ -79,8 +80,6 @@ def test_recent_data_empty_fails_grouped_empty_passes(spark):
 
 
 def test_equal_expression_missing_side_is_zero(spark):
-    from pyspark.sql import functions as F
-
     left = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
     right = spark.createDataFrame([("a", 1.0), ("c", 3.0)], "k string, v double")
     out = {r.k: (r.left_value, r.right_value) for r in
@@ -98,8 +97,6 @@ def test_schema_rules(spark, parcels):
 
 
 def test_ordering_is_the_same_when_split_into_many_ranges(spark):
-    from pyspark.sql import functions as F
-
     # made-up payments: 40 groups, shuffled sequence numbers, some repeats and NULL values
     df = spark.range(4000).select(
         (F.col("id") % 40).alias("g"),
@@ -171,3 +168,12 @@ def test_signed_lower_bound(spark):
     for lower in (None, -3.0):
         out = Q.moving_stdevs(df, "v", "d", dt.date(2020, 1, 21), take_diffs=False, take_logs=False, sigma_threshold_lower=lower)
         assert [str(r.date_day) for r in out.collect()] == ["2020-01-20"]
+
+
+def test_hourly_gaps_and_deviations(spark):
+    # made-up sensor readings: one an hour, without the sixth, and a jump in the last
+    rows = [(f"2020-01-01 {h:02d}:15:00", 900.0 if h == 23 else 100.0 + h % 2) for h in range(24) if h != 5]
+    df = spark.createDataFrame(rows, "t string, v double").withColumn("t", F.to_timestamp("t"))
+    assert [str(r.missing_date) for r in Q.data_every_period(df, "t", "hour").collect()] == ["2020-01-01 05:00:00"]
+    out = Q.moving_stdevs(df, "v", "t", dt.datetime(2020, 1, 2), take_diffs=False, take_logs=False, period="hour")
+    assert [str(r.date_day) for r in out.collect()] == ["2020-01-01 23:00:00"]
