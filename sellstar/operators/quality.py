@@ -272,22 +272,26 @@ STATS = {
 }
 
 
-def column_stat_between(
-    df: DataFrame, col: str, stat: str, min_value=None, max_value=None, strictly: bool = False,
-    group_by: Sequence[str] | None = None, row_condition: Cond = None,
-) -> DataFrame:
-    """``stat`` is one of min, max, sum, mean, stdev (sample).
+def column_stat(df: DataFrame, col: str, stat: str) -> Column:
+    """The aggregate for ``stat``: min, max, sum, mean or stdev (sample).
 
-    The mean of a decimal column divides its exact sum, so ``observed`` is
-    the double nearest the true mean whatever the summation order.
+    The mean of a decimal column divides its exact sum, so it is the double
+    nearest the true mean whatever the summation order.
     """
     col_type = df.schema[col].dataType
     if stat == "mean" and isinstance(col_type, DecimalType):
         # a 24-digit sum over a 20-digit count keeps 16 fractional digits
         total = F.sum(col).cast(f"decimal(24,{col_type.scale})")
-        aggregate = F.try_divide(total, F.count(col).cast("decimal(20,0)")).cast("double")
-    else:
-        aggregate = STATS[stat](F.col(col))
+        return F.try_divide(total, F.count(col).cast("decimal(20,0)")).cast("double")
+    return STATS[stat](F.col(col))
+
+
+def column_stat_between(
+    df: DataFrame, col: str, stat: str, min_value=None, max_value=None, strictly: bool = False,
+    group_by: Sequence[str] | None = None, row_condition: Cond = None,
+) -> DataFrame:
+    """Groups whose ``column_stat`` is out of bounds."""
+    aggregate = column_stat(df, col, stat)
     return aggregate_between(df, aggregate, min_value, max_value, strictly, group_by, row_condition)
 
 

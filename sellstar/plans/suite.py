@@ -6,8 +6,9 @@ run.
 
 Evaluation is shared: every row rule (not-null, bounds, sets, lengths,
 patterns) of one model becomes a ``count_if`` in a single aggregation over
-that model, and the remaining checks (keys, references, row counts, means,
-schema types) are one-row counts. All results are unioned and computed as
+that model, which also takes its row count and means. The remaining checks
+(keys, references, schema types) are one-row counts; references are looked up
+once per key, not per row. All results are unioned and computed as
 one Spark job whose output is one row per check.
 """
 
@@ -34,8 +35,12 @@ class Check:
     severity: str = "error"
     # a row rule: TRUE marks a violating row (NULL does not)
     violation: Callable[[], Column] | None = None
+    # a table rule: an aggregate that is FALSE if the model fails
+    holds: Callable[[DataFrame], Column] | None = None
     # any other check: its violations from the models
     violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None
+    # a column of ``violations`` that says for how many rows each one stands
+    weight: str | None = None
 
 
 def _not_null(model: str, col: str) -> Check:
@@ -83,13 +88,16 @@ def _of_type(model: str, col: str, typ: str) -> Check:
 
 def _row_count(model: str, lo, hi) -> Check:
     test = "expect_table_row_count_to_equal" if lo == hi else "expect_table_row_count_to_be_between"
-    return Check(model, "", test, violations=lambda m: Q.row_count_between(m[model], lo, hi))
+    return Check(model, "", test, holds=lambda _: F.count("*").between(lo, hi))
 
 
 def _relationship(model: str, col: str, parent: str, field: str) -> Check:
     return Check(
         model, col, "relationships",
-        violations=lambda m: Q.relationships(m[model], col, m[parent], field),
+        violations=lambda m: Q.relationships(
+            m[model].groupBy(col).agg(F.count("*").alias("n_rows")), col, m[parent], field
+        ),
+        weight="n_rows",
     )
 
 
@@ -158,7 +166,7 @@ PROJECT_SUITE: list[Check] = [
     _between("fact_orders", "price", 0, None, strictly=True),
     Check(
         "fact_orders", "price", "expect_column_mean_to_be_between",
-        violations=lambda m: Q.column_stat_between(m["fact_orders"], "price", "mean", 50, 200),
+        holds=lambda fact: Q.column_stat(fact, "price", "mean").between(50, 200),
     ),
     _between("fact_orders", "freight_value", 0, None),
     _between("fact_orders", "total_sale_amount", 0, None, strictly=True),
@@ -179,18 +187,20 @@ def evaluate(
     parts: list[DataFrame] = []
     by_model: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
-        if c.violation is not None:
+        if c.violations is None:
             by_model.setdefault(c.model, []).append((i, c))
         else:
             parts.append(
                 c.violations(models)
-                .agg(F.count("*").alias("failures"))
+                .agg(F.coalesce(F.sum(c.weight or F.lit(1)), F.lit(0)).alias("failures"))
                 .select(F.lit(i).alias("idx"), "failures")
             )
     for model, rules in by_model.items():
-        counts = models[model].agg(
-            *[F.count_if(c.violation()).alias(f"c{i}") for i, c in rules]
-        )
+        df = models[model]
+        counts = df.agg(*[
+            (F.count_if(c.violation()) if c.violation else F.when(~c.holds(df), 1).otherwise(0).cast("bigint")).alias(f"c{i}")
+            for i, c in rules
+        ])
         pairs = F.array(
             *[F.struct(F.lit(i).alias("idx"), F.col(f"c{i}").alias("failures")) for i, _ in rules]
         )
@@ -230,14 +240,15 @@ def run_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the models, evaluate the project's 62 checks and report the run.
 
     The result is one row per check (62 rows), so it is computed once and
-    the number of error and warning checks is logged; a warning-only
-    failure does not count as an error.
+    the number of error and warning checks is logged, as a warning if there
+    are errors; a warning-only failure does not count as an error.
     """
     results = evaluate(suite_models(spark, base_dir), PROJECT_SUITE)
     rows = results.collect()
     errors = sum(1 for r in rows if r["status"] == "error")
     warnings = sum(1 for r in rows if r["status"] == "warn")
-    LOG.info(
+    LOG.log(
+        logging.WARNING if errors else logging.INFO,
         "quality suite: %d checks, %d passed, %d warnings, %d errors",
         len(rows), len(rows) - errors - warnings, warnings, errors,
     )
