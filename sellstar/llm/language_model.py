@@ -5,7 +5,8 @@ each shard has the trie of its own histories: Elias-Fano coded pointers lead fro
 history to its successors, which carry quantised, smoothed probabilities. Buckets of
 documents ask the shards for each distinct n-gram once, and add what the history
 leaves to the probability after a shorter one. One level of the trie is built and
-asked after the other. Frequent histories are split by successor.
+asked after the other. Frequent histories are split by successor. What follows a
+history that only one bucket has is counted there, and no shard is asked for it.
 """
 
 from __future__ import annotations
@@ -132,35 +133,42 @@ class Tokens:
 
 
 class Level:
-    """The distinct n-grams of a bucket, in the order in which shards are asked for them."""
+    """The distinct n-grams of a bucket; those with a history that other buckets have too are in the order in which shards are asked for them."""
 
-    def __init__(self, tokens: Tokens, n: int, shards: int, count: np.ndarray | None = None):
+    def __init__(self, tokens: Tokens, n: int, shards: int, count: np.ndarray | None = None, shared: np.ndarray | None = None):
         grams = tokens.grams(n)
         own, one, which = np.unique(grams, return_index=True, return_inverse=True)
         counts = np.bincount(which, tokens.learned * (tokens.place >= n - 1), len(own)).astype(np.uint32)
-        history = own
+        history, self.asked = own, np.ones(len(own), bool)
         if n > 1:
             full = tokens.place[one] >= n - 1
             before = np.maximum(one - 1, 0)
             history = np.where(full, tokens.grams(n - 1)[before], own)
             self.seen = np.where(full, count[before], 0).astype(np.uint32)
+            self.asked = full & shared[before]
         self.successor = tokens.keys[one].astype(np.uint32)
         dealt = history if n == 1 else mix(history + self.successor % (self.seen // SPLIT + 1))
         by_history = np.argsort(history)
+        by_history = by_history[self.asked[by_history]]
         order, self.cuts = deal(dealt[by_history], shards)
         self.order = by_history[order]
         self.history, self.counts, self.one, self.which = history, counts, one, which
         self.parts = [(i, self.order[a:b]) for i, (a, b) in enumerate(zip(self.cuts, self.cuts[1:], strict=False)) if b > a]
 
     def back(self, answers: list[dict], column: str, kind: type) -> np.ndarray:
-        """Values from the shards, for every token of the bucket."""
-        out = np.zeros(len(self.order), kind)
+        """Values from the shards for every distinct n-gram; 0 for those not asked for."""
+        out = np.zeros(len(self.counts), kind)
         for row in answers:
             out[self.order[self.cuts[row["part"]] : self.cuts[row["part"] + 1]]] = unpack(row[column], kind)
-        return out[self.which]
+        return out
+
+    def totals(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Learned occurrences of every distinct n-gram, and whether it was learned and other buckets have it too."""
+        told = self.back(answers, "counts", np.uint32)
+        return np.where(told > 0, told, self.counts).astype(np.int64), told > 0
 
 
-def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame:
+def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame:
     """Log probabilities of whole texts under a model of those rows of `docs` whose column `learned` is true.
 
     Returns doc_id, learned, n_tokens, n_known (tokens that occur in learned texts),
@@ -184,34 +192,43 @@ def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame
 
     def count(key, rows):
         keys = [unpack(k.as_py(), np.uint64) for k in rows["keys"]]
-        joined = np.concatenate(keys)
-        (own,), total = sum_by((joined,), np.concatenate([unpack(c.as_py(), np.uint32) for c in rows["counts"]]).astype(np.int64))
-        parts = [pack(total[np.searchsorted(own, k)].astype(np.uint32)) for k in keys]
+        own, buckets_with = np.unique(np.concatenate(keys), return_counts=True)
+        total = np.zeros(len(own), np.int64)
+        for k, c in zip(keys, rows["counts"], strict=True):
+            total[np.searchsorted(own, k)] += unpack(c.as_py(), np.uint32)
+        # A bucket that alone has a word knows its count.
+        answer = np.where(buckets_with > 1, total, 0).astype(np.uint32)
+        parts = [pack(answer[np.searchsorted(own, k)]) for k in keys]
         rest = [0] * (len(parts) - 1)
         return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(parts), [1] * len(parts), parts, [b""] * len(parts), [int(total.sum()), *rest], [int((total > 0).sum()), *rest]])
 
     def known(tokens, answers, n):
-        """Learned occurrences of the n-gram that ends at each token, and the token's probability after it."""
+        """For each token, learned occurrences of the n-gram that ends there, whether other buckets have it too, and the token's probability."""
         own = [a for a in answers if a["level"] == n]
         if n == 1:
-            counts = Level(tokens, 1, word_shards).back(own, "counts", np.uint32).astype(np.int64)
-            return counts, (counts + 1) / (own[0]["tokens"] + own[0]["types"] + 1)
-        counts, lower = known(tokens, answers, n - 1)
-        level = Level(tokens, n, shards, counts)
-        p = restore(level.back(own, "codes", np.uint16)) + lower * (strength / (level.seen + strength))[level.which]
-        return level.back(own, "counts", np.uint32).astype(np.int64) if n < order else None, p
+            level = Level(tokens, 1, word_shards)
+            counts, shared = (x[level.which] for x in level.totals(own))
+            return counts, shared, (counts + 1) / (answers[0]["tokens"] + answers[0]["types"] + 1)
+        counts, shared, lower = known(tokens, answers, n - 1)
+        level = Level(tokens, n, shards, counts, shared)
+        counts, shared = level.totals(own) if n < order else (level.counts, level.asked)
+        codes = np.where(counts > 0, quantise(np.maximum(counts, 1) / (level.seen + strength)), NEVER)
+        if n == order:
+            codes = np.where(level.asked, level.back(own, "codes", np.uint16), codes)
+        p = restore(codes)[level.which] + lower * (strength / (level.seen + strength))[level.which]
+        return counts[level.which], shared[level.which], p
 
     def climb(n):
         def climbed(key, rows, answers):
             tokens = Tokens(in_order(rows))
-            counts, _ = known(tokens, answers.to_pylist(), n - 1)
-            level = Level(tokens, n, shards, counts)
+            counts, shared, _ = known(tokens, answers.to_pylist(), n - 1)
+            level = Level(tokens, n, shards, counts, shared)
             out = []
             for i, o in level.parts:
                 heads = np.flatnonzero(np.concatenate([[True], level.history[o[1:]] != level.history[o[:-1]]]))
                 sizes = np.diff(np.append(heads, len(o))).astype(np.uint32)
                 out.append([i, key[0].as_py(), *map(pack, [level.history[o[heads]], level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])])
-            return table(sent, list(zip(*out, strict=True)))
+            return table(sent, list(zip(*out, strict=True)) if out else [[]] * 7)
 
         return climbed
 
@@ -230,19 +247,24 @@ def score(docs: DataFrame, order: int = 2, strength: float = 100.0) -> DataFrame
             trie = Trie(own, sizes, successors, quantise(total / (seen + strength)))
             at = trie.find(history, of["successors"])
             # An unseen successor is at -1, after all others.
-            answers = [np.append(trie.codes, np.uint16(NEVER))[at], np.append(total, 0)[at].astype(np.uint32)]
-            codes, counts = ([pack(p) for p in np.split(x, ends)] for x in answers)
-            size = len(codes)
-            # Only a longer history needs the counts.
-            return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * size, [n] * size, counts if n < order else [b""] * size, codes, [0] * size, [0] * size])
+            if n == order:
+                answers = np.append(trie.codes, np.uint16(NEVER))[at]
+            else:
+                # Only a longer history needs the counts, and a bucket that alone has an n-gram knows its own.
+                buckets_with = np.bincount(at[at >= 0], minlength=len(total))
+                answers = np.append(np.where(buckets_with > 1, total, 0), 0)[at].astype(np.uint32)
+            parts = [pack(p) for p in np.split(answers, ends)]
+            none = [b""] * len(parts)
+            counts, codes = (parts, none) if n < order else (none, parts)
+            return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(parts), [n] * len(parts), counts, codes, [0] * len(parts), [0] * len(parts)])
 
         return looked_up
 
     def finish(rows, answers):
         rows, answers = in_order(rows), answers.to_pylist()
         tokens = Tokens(rows)
-        counts, _ = known(tokens, answers, 1)
-        _, p = known(tokens, answers, order)
+        counts, *_ = known(tokens, answers, 1)
+        *_, p = known(tokens, answers, order)
         n = len(rows)
         total, types = answers[0]["tokens"], answers[0]["types"]
         size = np.bincount(tokens.doc, minlength=n)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellstar.llm import language_model, pieces, quality, token_counts
+from sellstar.llm.exchange import bucketed
 from tests.llm.conftest import corpus
 
 
@@ -60,6 +61,24 @@ def test_probabilities_after_a_word(spark):
     assert rows[3] == pytest.approx(math.log10(one(1)) + math.log10(2 * one(0) / 3) + math.log10(one(1)), abs=1e-3)
 
 
+def test_histories_of_two_words(docs, monkeypatch):
+    learned = docs.withColumn("learned", F.col("doc_id") % 3 != 0)
+    texts = [(i, t, [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]) for i, t, *_ in corpus()]
+    count = Counter(tuple(w[a : a + n]) for i, _, w in texts if i is not None and i % 3 for n in (1, 2, 3) for a in range(len(w) - n + 1))
+    total, types = sum(c for g, c in count.items() if len(g) == 1), sum(len(g) == 1 for g in count)
+
+    def p(gram):
+        if len(gram) == 1:
+            return (count[gram] + 1) / (total + types + 1)
+        return (count[gram] + 100 * p(gram[1:])) / (count[gram[:-1]] + 100)
+
+    expected = sorted(sum(math.log10(p(tuple(w[max(0, a - 2) : a + 1]))) for a in range(len(w))) / len(w) for _, _, w in texts)
+    # In one bucket, and in many that share some of their words.
+    for size in (1 << 22, 3000):
+        monkeypatch.setattr(language_model, "bucketed", lambda d, *more, bucket_bytes, size=size: bucketed(d, *more, bucket_bytes=size))
+        assert sorted(r.score / r.n_tokens for r in language_model.score(learned).collect()) == pytest.approx(expected, abs=0.5 / language_model.STEPS)
+
+
 def test_frequent_histories_are_split(docs, monkeypatch):
     learned = docs.withColumn("learned", F.lit(True))
     whole = sorted(r.score for r in language_model.score(learned).collect())
