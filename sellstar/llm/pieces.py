@@ -2,15 +2,17 @@
 
 A batch is cut at spaces, which no piece goes past, and its distinct stretches
 are put one after another. A suffix array over them gives, by binary search, all
-places of every piece. Each place is an edge from its first to its last byte;
-edges are taken in order of position to find the path with the largest sum of
-piece scores. Characters that no piece covers are spelled as bytes, so decoding
+places of every piece. If the model's scores are ranks of merges, neighbours are
+joined in that order, from single characters on. Otherwise each place is an edge
+from its first to its last byte, and edges are taken in order of position to find
+the path with the largest sum of piece scores. Characters that no piece covers are spelled as bytes, so decoding
 gives the text back exactly.
 """
 
 from __future__ import annotations
 
 import os
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from sellstar.llm.text import flat, keys_of, ragged, slices
 STOP = 0xFF
 # How much worse than the worst piece a byte is.
 BYTE_PENALTY = 10.0
+# Stretches of more characters are joined one by one.
+LONG = 64
 # Least first byte of characters of 1, 2, 3 and 4 bytes.
 LEADS = np.array([0x00, 0xC0, 0xE0, 0xF0], np.uint8)
 
@@ -61,12 +65,11 @@ class Codec:
         self.start = np.cumsum(self.length) - self.length
         self.data = np.frombuffer(b"".join(pieces), np.uint8)
         self.single = np.array([len(p.decode(errors="replace")) == 1 for p in pieces]) & np.isin(np.arange(size), whole)
-        # Scores are log probabilities, or whole-numbered ranks of merges; for ranks the fewest pieces come first.
+        # Scores are log probabilities, or whole-numbered ranks of merges.
         self.gain = np.array([model.get_score(i) for i in range(size)])
         worst = self.gain[whole].min()
-        if (self.gain[whole] % 1 == 0).all():
-            self.gain += 100 * worst
-            worst *= 101
+        self.merges = bool((self.gain[whole] % 1 == 0).all())
+        self.gains = {pieces[i]: float(self.gain[i]) for i in whole}
         self.gain[self.bytes] = worst - BYTE_PENALTY
         short = [i for i in whole if len(pieces[i]) <= 8]
         self.short = np.array(short)
@@ -131,6 +134,84 @@ class Codec:
         ends = np.flatnonzero(used)
         return by[ends], np.searchsorted(ends, first, "right")
 
+    def join_long(self, text: bytes) -> list[int]:
+        """Where the pieces of one stretch start, with its end at last, if the best two neighbours are always joined first."""
+        start = [i for i, byte in enumerate(text) if byte & 0xC0 != 0x80]
+        n, end = len(start), [*start[1:], len(text)]
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        queue = []
+
+        def offer(i, j):
+            gain = self.gains.get(text[start[i] : end[j]])
+            if gain is not None:
+                heappush(queue, (-gain, i, j, end[j]))
+
+        for j in range(1, n):
+            offer(j - 1, j)
+        while queue:
+            _, i, j, stop = heappop(queue)
+            # Either may have been joined with another since.
+            if end[i] != start[j] or end[j] != stop:
+                continue
+            end[i], end[j], after[i] = stop, -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+                offer(i, after[i])
+            if before[i] >= 0:
+                offer(before[i], i)
+        return [a for a, b in zip(start, end, strict=True) if b >= 0] + [len(text)]
+
+    def join(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `split`, for a model of merges: the two neighbours with the best piece are joined first, at a tie the leftmost."""
+        at, piece = self.edges(data)
+        width = int(self.length.max()) + 1
+        places = at * width + self.length[piece]
+        order = np.argsort(places)
+        places, piece = np.append(places[order], np.iinfo(np.int64).max), np.append(piece[order], -1)
+        gains = np.append(self.gain, -np.inf)
+
+        def found(start, end):
+            """The piece that goes from start to end, or -1."""
+            wanted = start * width + end - start
+            i = np.searchsorted(places, wanted)
+            return np.where((end - start < width) & (places[i] == wanted), piece[i], -1)
+
+        def offers(start, i):
+            """What joining each of these with its neighbour gains. No piece goes over a stop byte."""
+            return gains[found(start[i], np.append(start, [len(data)] * 2)[i + 2])]
+
+        start = np.flatnonzero((data & 0xC0) != 0x80)
+        size = np.diff(np.append(np.searchsorted(start, first), len(start)))
+        stops = np.append(first[1:], len(data)) - 1
+        done = [np.zeros(0, np.int64)]
+        done += [first[k] + np.array(self.join_long(data[first[k] : stops[k]].tobytes())) for k in np.flatnonzero(size > LONG)]
+        start, size = start[np.repeat(size <= LONG, size)], size[size <= LONG]
+        head = np.cumsum(size) - size
+        gain = offers(start, np.arange(len(start)))
+        # All stretches go forward together, a pair each at a time.
+        while len(start):
+            best = np.maximum.reduceat(gain, head)
+            open_ = best > -np.inf
+            going = np.repeat(open_, size)
+            done.append(start[~going])
+            start, gain, best, size = start[going], gain[going], best[open_], size[open_]
+            head = np.cumsum(size) - size
+            hits = np.flatnonzero(gain == np.repeat(best, size))
+            one = hits[np.searchsorted(hits, head)]
+            start, gain = np.delete(start, one + 1), np.delete(gain, one + 1)
+            size = size - 1
+            one, head = one - np.arange(len(one)), np.cumsum(size) - size
+            changed = np.concatenate([one, one[one > head] - 1])
+            gain[changed] = offers(start, changed)
+        place = np.sort(np.concatenate(done))
+        end = np.append(place[1:], len(data))
+        place, end = place[data[place] != STOP], end[data[place] != STOP]
+        ids = found(place, end)
+        # Characters without a piece of their own are spelled.
+        size = np.where(ids < 0, end - place, 1)
+        place, ids = ragged(place, size), np.repeat(ids, size)
+        return np.where(ids < 0, self.bytes[data[place]], ids), np.searchsorted(place, first)
+
     def encode(self, data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, and where each text's ids start. A text that isn't empty gets a space before it."""
         full = np.flatnonzero(np.diff(texts) > 0)
@@ -147,7 +228,7 @@ class Codec:
         batch = np.full(int(size.sum()) + len(one), STOP, np.uint8)
         first = np.cumsum(size + 1) - size - 1
         batch[ragged(first, size)] = spaced[ragged(begin[one], size)]
-        ids, at = self.split(batch, first)
+        ids, at = (self.join if self.merges else self.split)(batch, first)
         n = np.diff(np.append(at, len(ids)))
         out = ids[ragged(at[which], n[which])]
         before = np.concatenate([[0], np.cumsum(n[which])])

@@ -39,6 +39,17 @@ def test_pieces_give_the_text_back(spark, docs, model_file):
         assert all(r.text == (r.was or "") for r in back)
 
 
+def test_piece_ids_are_the_librarys(spark, docs, model_file):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    texts = ["  two  spaces ", " ", "internationalization straightforward", "banana\tabababab\n\n    return x_y(1000000)", "𝔘ber ﬁne 漢字かな " + "mississippi" * 20]
+    odd = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for table in (docs, odd):
+        for row in pieces.encode(table, model_file).collect():
+            assert row.ids == model.encode(row.text or "")
+
+
 def test_scores(docs):
     learned = docs.withColumn("learned", F.when(F.col("doc_id") != 60, F.col("doc_id") % 3 != 0))
     tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
