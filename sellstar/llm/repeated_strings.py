@@ -6,7 +6,9 @@ anchor make a segment. One exchange counts equal segments: a repeated segment is
 settled. Where a unique one shares its anchor with others, one copy of each of
 them goes into an index: the Burrows-Wheeler transform of the segments, held as
 runs, with match lengths sampled at the ends of runs. Going through the text from
-sample to sample gives each place's longest match with any other place.
+sample to sample gives each place's longest match with any other place. Where very
+many segments share an anchor, as at the edge of a common header, keys of their
+windows are compared instead, which are dealt out evenly.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from sellstar.llm.text import BASE, CODES, covered, flat, keys_of, mix, ragged,
 
 WINDOW = 200
 GRAM = 16
+# Segments of one anchor that go into an index together, at most.
+LARGE = 512
 # Never part of UTF-8; ends each segment.
 STOP = 0xFF
 
@@ -126,7 +130,7 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     cells = max(12, buckets.size >> 19)
     asked = "shard int, bucket int, anchors binary, keys binary, twice binary"
     told = "bucket int, part int, codes binary"
-    sent = "cell int, bucket int, start binary, size binary, text binary, done binary"
+    sent = "cell int, bucket int, start binary, size binary, text binary, kind string"
     found = "bucket int, start binary, size binary"
 
     def distinct(rows):
@@ -146,7 +150,7 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         ])
 
     def count(key, rows):
-        """Code 1: the segment repeats. Code 2: send its text, to be held against others of its anchor."""
+        """Code 1: the segment repeats. Code 2: send its text, to be held against others of its anchor. Code 4: send keys of its windows for that."""
         keys = [unpack(k.as_py(), np.uint64) for k in rows["keys"]]
         size = np.cumsum([len(k) for k in keys])
         joined = np.concatenate(keys)
@@ -163,7 +167,7 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         unsettled = np.bincount(which, ~repeats, len(others)) > 0
         codes = np.zeros(len(order), np.uint8)
         codes[order] = np.repeat(repeats, n)
-        codes[order[heads[(unsettled & (others > 1))[which]]]] += 2
+        codes[order[heads]] += np.where(unsettled & (others > 1), np.where(others > LARGE, 4, 2), 0).astype(np.uint8)[which]
         return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(keys), [c.tobytes() for c in np.split(codes, size[:-1])]])
 
     def send(key, rows, answers):
@@ -172,21 +176,39 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for part, own in zip(answers["part"].to_pylist(), answers["codes"], strict=True):
             codes[cuts[part] : cuts[part + 1]] = np.frombuffer(own.as_py(), np.uint8)
         done = np.isin(keys, keys[one[(codes & 1) > 0]])
-        runs = words(covered(start[done], end[done], len(data)).view(np.uint8), np.array([0, len(data)]), np.arange(256) == 1)
-        out = [[key[0].as_py() % cells, pack_rising(runs.start), pack((runs.end - runs.start).astype(np.uint32)), b"", b"1"]]
+        many = np.sort(one[(codes & 4) > 0])
+        begin = ragged(start[many], end[many] - start[many] - window + 1)
+        window_keys = keys_of(data, begin, begin + window)
+        single, again = firsts(window_keys)
+        # Windows that repeat within the bucket are settled; one of each is sent for the other buckets.
+        here = begin[np.isin(window_keys, window_keys[again])]
+        runs = words(covered(np.concatenate([start[done], here]), np.concatenate([end[done], here + window]), len(data)).view(np.uint8), np.array([0, len(data)]), np.arange(256) == 1)
+        out = [[key[0].as_py() % cells, pack_rising(runs.start), pack((runs.end - runs.start).astype(np.uint32)), b"", "done"]]
+        order, cuts = deal(window_keys[single], cells)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if b > a:
+                own = single[order[a:b]]
+                out.append([i, pack_rising(begin[own]), b"", pack(window_keys[own]), "keys"])
         wanted = one[(codes & 2) > 0]
         order, cuts = deal(mix(anchor[wanted]), cells)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if b > a:
                 own = np.sort(wanted[order[a:b]])
                 size = end[own] - start[own]
-                out.append([i, pack_rising(start[own]), pack(size.astype(np.uint32)), data[ragged(start[own], size)].tobytes(), b""])
+                out.append([i, pack_rising(start[own]), pack(size.astype(np.uint32)), data[ragged(start[own], size)].tobytes(), "text"])
         cell, *rest = zip(*out, strict=True)
         return table(sent, [cell, [key[0].as_py()] * len(out), *rest])
 
     def match(rows):
-        out = [[r["bucket"], r["start"], r["size"]] for r in rows.filter(pa.compute.equal(rows["done"], b"1")).to_pylist()]
-        rows = rows.filter(pa.compute.equal(rows["done"], b"")).to_pylist()
+        out = [[r["bucket"], r["start"], r["size"]] for r in rows.filter(pa.compute.equal(rows["kind"], "done")).to_pylist()]
+        keyed = rows.filter(pa.compute.equal(rows["kind"], "keys")).to_pylist()
+        if keyed:
+            keys = [unpack(r["text"], np.uint64) for r in keyed]
+            _, which, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+            for r, twice in zip(keyed, np.split((n > 1)[which], np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+                if twice.any():
+                    out.append([r["bucket"], pack(unpack_rising(r["start"])[twice].astype(np.uint32)), None])
+        rows = rows.filter(pa.compute.equal(rows["kind"], "text")).to_pylist()
         if rows:
             size = [unpack(r["size"], np.uint32).astype(np.int64) for r in rows]
             joined = np.concatenate(size)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from sellstar.llm import near_duplicates, repeated_passages, repeated_strings
+from sellstar.llm.exchange import bucketed
 from tests.llm.conftest import corpus
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -35,6 +36,27 @@ def test_repeated_strings(docs):
     assert got == Counter((i, *left(text)) for i, text, *_ in corpus())
 
 
+def test_a_common_header_is_not_indexed_in_one_place(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    header = letters(300)
+    texts = [letters(220) + header + letters(220) for _ in range(700)]
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    index = repeated_strings.longest_matches
+
+    def small_index(data, depth):
+        assert len(data) < 100_000
+        return index(data, depth)
+
+    monkeypatch.setattr(repeated_strings, "longest_matches", small_index)
+    # In one bucket, and in many.
+    for size in (1 << 21, 20_000):
+        monkeypatch.setattr(repeated_strings, "bucketed", lambda d, size=size: bucketed(d, bucket_bytes=size))
+        for row in repeated_strings.repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+            twice = [i for i in range(len(row.text) - 199) if count[row.text[i : i + 200]] > 1]
+            assert [tuple(c) for c in row.cut] == [(twice[0], twice[-1] + 200)]
+
+
 def test_longest_matches():
     data = np.frombuffer(b"banana\xffcabana\xffxyz\xff", np.uint8)
     text = data.tobytes()
