@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from sellstar.llm.text import ragged, slices
 
 # How byte-level tokenizers split texts before merging.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The faster of two libraries for byte-level tokens can't split texts with longer runs of blanks than about half a million.
+LONG_BLANKS = re.compile(r"\s{100000}")
 # Tokens in remembered windows; then a task starts to remember anew.
 REMEMBERED = 2_000_000
 
@@ -44,6 +47,7 @@ class Tokenizer(NamedTuple):
 def byte_level(file: str) -> Tokenizer:
     """A byte-level tokenizer from its JSON file; special tokens' strings in a text are ordinary text."""
     import tiktoken
+    import tokenizers
 
     with open(file, encoding="utf-8") as f:
         spec = json.load(f)
@@ -61,7 +65,14 @@ def byte_level(file: str) -> Tokenizer:
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for word, i in ranks.items():
         tokens[i] = word
-    return Tokenizer(lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], tokens)
+    slow = tokenizers.Tokenizer.from_file(file)
+    slow.encode_special_tokens = True
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        blank = [len(t) >= 100_000 and LONG_BLANKS.search(t) for t in texts]
+        return [slow.encode(" " + t, add_special_tokens=False).ids if b else encoding.encode_ordinary(" " + t) for t, b in zip(texts, blank, strict=True)]
+
+    return Tokenizer(encode, tokens)
 
 
 def sentence_pieces(file: str) -> Tokenizer:

@@ -79,6 +79,12 @@ def test_forgotten_windows_change_nothing(monkeypatch):
     assert (first.pairs == again.pairs).all() and (first.times == again.times).all()
 
 
+def test_a_million_blanks():
+    a, b = token_alignment.byte_level(FILES[0]), token_alignment.sentence_pieces(FILES[1])
+    found = token_alignment.align([" " * 1_000_000 + "x"], a, b, token_alignment.Windows(a, b))
+    assert found.documents["n_a"][0] > 1 and found.documents["n_links"][0] == found.times.sum()
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", None]])
 def test_nothing_to_align(spark, texts):
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
