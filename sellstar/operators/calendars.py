@@ -76,7 +76,7 @@ def spine_from_bounds(
     ``bounds`` is a one-row DataFrame holding the two dates; the end is
     excluded, and a start on or after the end gives no rows.
     """
-    n = periods_between(F.col(start), F.col(end), datepart)
+    n = periods_between(F.col(start), F.col(end), datepart).cast("int")
     ks = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     return bounds.select(F.col(start).alias("_start"), F.explode(ks).alias("_k")).select(
         add_periods(F.col("_start"), F.col("_k"), datepart).alias(name)

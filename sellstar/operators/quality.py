@@ -487,7 +487,9 @@ def equal_expression(
 
     Each side is aggregated first (one row per key), then the sides are full
     outer joined on the keys; a missing side counts as 0 and NULL keys never
-    match. ``tolerance_percent`` is a fraction of the signed left value.
+    match. With ``tolerance_percent``, a fraction, the difference as a share of the
+    signed left value counts instead: it passes where that share is NULL, as for a
+    left value of 0, or negative.
     """
     keys = list(group_by or [])
     ckeys = list(compare_group_by or keys)
@@ -508,10 +510,9 @@ def equal_expression(
             rrows.agg(F.coalesce(right_expr, F.lit(0)).alias("right_value"))
         )
     diff = F.abs(F.col("left_value") - F.col("right_value"))
-    allowed = F.lit(tolerance)
-    if tolerance_percent is not None:
-        allowed = F.col("left_value") * F.lit(tolerance_percent)
-    return joined.where(diff > allowed)
+    if tolerance_percent:
+        return joined.where(F.try_divide(diff, F.col("left_value")) > tolerance_percent)
+    return joined.where(diff > tolerance)
 
 
 def row_count_other_table(
@@ -770,6 +771,26 @@ def schema_ordered_columns(df: DataFrame, expected: Sequence[str], transform: st
     return df.sparkSession.createDataFrame(rows, "position int, expected string, actual string")
 
 
+def schema_diff(model: DataFrame, source: DataFrame) -> dict[str, object]:
+    """How the columns of two tables differ; names are compared in lower case and listed in byte order.
+
+    ``dropped`` are only in the source, ``added`` only in the model, ``retyped`` in
+    both with different types.
+    """
+    ours, theirs = ({f.name.lower(): f.dataType for f in df.schema} for df in (model, source))
+    return {
+        "model_columns": len(model.columns), "source_columns": len(source.columns), "counts_equal": len(model.columns) == len(source.columns),
+        "dropped": sorted(theirs.keys() - ours.keys()), "added": sorted(ours.keys() - theirs.keys()),
+        "retyped": sorted(c for c in ours.keys() & theirs.keys() if ours[c] != theirs[c]),
+    }
+
+
+def column_count_other_table(df: DataFrame, other: DataFrame) -> DataFrame:
+    """One row (column_count, compare_count) when two tables have different numbers of columns."""
+    counts = (len(df.columns), len(other.columns))
+    return df.sparkSession.createDataFrame([counts] if counts[0] != counts[1] else [], "column_count int, compare_count int")
+
+
 def schema_rules(df: DataFrame, rules: Sequence[tuple[str, object]]) -> DataFrame:
     """Metadata rules on a table's schema, one violation row per broken rule.
 

@@ -4,9 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellstar.operators import quality, quarantine
 from sellstar.plans.model_jobs import models
-from sellstar.session import output_dir
+from sellstar.plans.models import Models
+from sellstar.session import ensure_utc, output_dir
 from sellstar.sources import fact_store
+from sellstar.sources.raw import read_landed
+
+SOURCES = {
+    "stg_customers": "raw_customers",
+    "stg_orders": "raw_orders",
+    "stg_order_items": "raw_order_items",
+    "stg_payments": "raw_order_payments",
+    "stg_products": "raw_products",
+    "stg_reviews": "raw_order_reviews",
+    "stg_sellers": "raw_sellers",
+}
+SCHEMA_DIFF = (
+    "model string, source string, model_columns int, source_columns int, counts_equal boolean, "
+    "dropped array<string>, added array<string>, retyped array<string>"
+)
 
 
 def incremental_fact_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -14,3 +31,18 @@ def incremental_fact_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     raw, folder = models(spark, base_dir).raw, output_dir(spark, base_dir, "fact_store")
     fact_store.refresh(raw["raw_orders"], raw["raw_order_items"], folder)
     return fact_store.refreshes_by_month(fact_store.stored_fact(spark, folder))
+
+
+def quarantine_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the raw rows that staging drops, with the reason, and count them per rule."""
+    raw = models(spark, base_dir).raw
+    return quarantine.quarantine_all({t: raw[t] for t in quarantine.FILLED}, output_dir(spark, base_dir, "quarantine"))
+
+
+def staging_schema_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that each staging view adds, leaves out or retypes, against those its raw table really has."""
+    ensure_utc(spark)
+    landed = {t: read_landed(spark, base_dir, t) for t in SOURCES.values()}
+    views = Models(spark, base_dir, raw_tables=landed)
+    diffs = [{"model": m, "source": t} | quality.schema_diff(views.model(m), landed[t]) for m, t in SOURCES.items()]
+    return spark.createDataFrame(diffs, SCHEMA_DIFF)

@@ -13,3 +13,21 @@ SELECT month, COUNT(*) AS fact_rows, CAST(coalesce(SUM(amount), 0) AS DECIMAL(28
        COUNT(DISTINCT load) AS refreshes, MAX(load) AS last_refresh
 FROM f GROUP BY month
 """
+
+# Rules by raw table: the columns that staging needs filled.
+_FILLED = (
+    ("raw_customers", "customer_id IS NULL", "customer_unique_id IS NULL"),
+    ("raw_orders", "order_id IS NULL", "customer_id IS NULL"),
+    ("raw_order_items", "order_id IS NULL", "product_id IS NULL", "seller_id IS NULL"),
+    ("raw_order_payments", "order_id IS NULL", "payment_value IS NULL OR payment_value < 0"),
+    ("raw_products", "product_id IS NULL"),
+    ("raw_order_reviews", "order_id IS NULL"),
+    ("raw_sellers", "seller_id IS NULL"),
+)
+
+QUARANTINE_REJECTED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{rule.split()[0]}' AS column_name, COUNT(*) FILTER ({rule}) AS failed_rows, "
+    f"COUNT(*) FILTER ({' OR '.join(rules)}) AS rejected_rows, COUNT(*) FILTER (NOT ({' OR '.join(rules)})) AS staged_rows FROM {table}"
+    for table, *rules in _FILLED
+    for rule in rules
+)

@@ -1,10 +1,11 @@
-"""Delivery, seller, review and cohort reports over a raw folder."""
+"""Delivery, seller, review, cohort, basket and intake reports over a raw folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellstar.operators import marts, service
+from sellstar.operators import baskets, landing, marts, periods, repeat_buyers, service
+from sellstar.operators.staging import parse_order_items, parse_orders
 from sellstar.plans.model_jobs import models
 
 
@@ -27,3 +28,31 @@ def review_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     m = models(spark, base_dir)
     return service.cohort_retention(m.fact_orders, m.dim_customers)
+
+
+def sales_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One gapless sales series per hour, day, week, month, quarter and year."""
+    m = models(spark, base_dir)
+    return periods.sales_by_period(marts.fact_orders(m.stg_order_items, m.stg_orders, "order_purchase_timestamp"))
+
+
+def hourly_order_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per hour, with hours without any and jumps against the two days before."""
+    return periods.hourly_monitor(models(spark, base_dir).stg_orders)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products to offer with those in the basket."""
+    return baskets.products_bought_together(models(spark, base_dir).stg_order_items)
+
+
+def order_status_at_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of an order when each of its item lines landed, to explain sales that appear late."""
+    raw = models(spark, base_dir).raw
+    return landing.order_status_at_landing(parse_orders(raw["raw_orders"], keep_loaded_at=True), parse_order_items(raw["raw_order_items"], keep_loaded_at=True))
+
+
+def repeat_buyer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each person is to buy again, judged by the first purchase."""
+    m = models(spark, base_dir)
+    return repeat_buyers.repeat_buyer_scores(repeat_buyers.first_purchases(m.fact_orders, m.dim_customers, m.stg_payments, m.dim_products))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the delivery, seller, review and cohort reports."""
+"""Reference SQL (DuckDB) of the reports on service, visits, baskets and intake."""
 
 from sellstar.plans.reference_sql import (
     DIM_CUSTOMERS_SQL,
@@ -7,6 +7,7 @@ from sellstar.plans.reference_sql import (
     STG_ORDER_ITEMS_SQL,
     STG_ORDERS_SQL,
     STG_REVIEWS_SQL,
+    WS,
 )
 
 DELIVERY_DELAY_REPORT_SQL = f"""
@@ -62,3 +63,63 @@ SELECT printf('%d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_month, m - coh
   count(DISTINCT person) AS active_persons, count(DISTINCT person) / any_value(size) AS retention, coalesce(sum(spend), 0) AS revenue
 FROM f JOIN c USING (person) JOIN n USING (cohort) GROUP BY cohort, m
 """
+
+SALES_BY_PERIOD_SQL = f"""
+WITH f AS (
+    SELECT o.order_purchase_timestamp AS t, i.order_id, CAST(i.price + i.freight_value AS DECIMAL(18,2)) AS amount
+    FROM ({STG_ORDER_ITEMS_SQL}) i JOIN ({STG_ORDERS_SQL}) o ON i.order_id = o.order_id
+    WHERE o.order_purchase_timestamp IS NOT NULL),
+g AS (SELECT unnest(['hour', 'day', 'week', 'month', 'quarter', 'year']) AS grain),
+p AS (
+    SELECT grain, order_id, amount,
+           CASE WHEN grain = 'week' THEN date_trunc('week', t + INTERVAL 1 DAY) - INTERVAL 1 DAY ELSE date_trunc(grain, t) END AS period_start
+    FROM f, g),
+s AS (
+    SELECT grain, period_start, SUM(amount) AS revenue, COUNT(DISTINCT order_id) AS order_count FROM p GROUP BY ALL),
+b AS (
+    SELECT grain, unnest(generate_series(MIN(period_start), MAX(period_start), CASE grain
+               WHEN 'hour' THEN INTERVAL 1 HOUR WHEN 'day' THEN INTERVAL 1 DAY WHEN 'week' THEN INTERVAL 7 DAY
+               WHEN 'month' THEN INTERVAL 1 MONTH WHEN 'quarter' THEN INTERVAL 3 MONTH ELSE INTERVAL 1 YEAR END)) AS period_start
+    FROM p GROUP BY grain)
+SELECT b.grain, CAST(b.period_start AS TIMESTAMP) AS period_start,
+       CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS revenue, coalesce(order_count, 0) AS order_count
+FROM b LEFT JOIN s ON b.grain = s.grain AND b.period_start = s.period_start
+"""
+
+HOURLY_ORDER_MONITOR_SQL = f"""
+WITH c AS (
+    SELECT date_trunc('hour', order_purchase_timestamp) AS h, COUNT(DISTINCT order_id) AS orders
+    FROM ({STG_ORDERS_SQL}) WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
+s AS (
+    SELECT h AS hour_start, coalesce(orders, 0) AS orders
+    FROM (SELECT unnest(generate_series(MIN(h), MAX(h), INTERVAL 1 HOUR)) AS h FROM c) LEFT JOIN c USING (h)),
+d AS (SELECT *, orders - lag(orders, 1, 0) OVER (ORDER BY hour_start) AS change FROM s),
+z AS (
+    SELECT *, (change - AVG(change) OVER w) / nullif(round(stddev_samp(change) OVER w, 9), 0) AS z
+    FROM d WINDOW w AS (ORDER BY hour_start ROWS BETWEEN 48 PRECEDING AND 1 PRECEDING))
+SELECT hour_start, orders, orders = 0 AS is_gap, change, z, coalesce(abs(z) > 6, false) AS is_anomaly FROM z
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM ({STG_ORDER_ITEMS_SQL})),
+n AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY 1),
+p AS (
+    SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS together
+    FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, together AS orders_together, a.n AS orders_a, c.n AS orders_b,
+       together / a.n AS confidence_ab, together / c.n AS confidence_ba,
+       together * (SELECT COUNT(DISTINCT order_id) FROM b) / (a.n * c.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b
+"""
+
+ORDER_STATUS_AT_LANDING_SQL = f"""
+WITH v AS (
+    SELECT trim(order_id, {WS}) AS order_id, CAST(_loaded_at AS TIMESTAMP) AS t, MIN(lower(trim(order_status, {WS}))) AS status
+    FROM raw_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2),
+i AS (
+    SELECT order_id, order_item_id, CAST(_loaded_at AS TIMESTAMP) AS t
+    FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL),
+k AS (SELECT order_id, MIN(t) AS t FROM v GROUP BY 1)
+SELECT i.order_id, i.order_item_id, i.t AS item_loaded_at, v.status AS order_status, v.t AS version_loaded_at, k.t AS order_known_at
+FROM i ASOF LEFT JOIN v ON i.order_id = v.order_id AND i.t >= v.t LEFT JOIN k ON i.order_id = k.order_id
+"""

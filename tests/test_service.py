@@ -9,7 +9,10 @@ from sellstar.plans import service_jobs, service_sql
 from sellstar.plans.analysis_jobs import rfm_metrics
 from tests.compare import assert_same_rows
 
-REPORTS = ["delivery_delay_report", "seller_performance", "review_score_summary", "cohort_retention"]
+REPORTS = [
+    "delivery_delay_report", "seller_performance", "review_score_summary", "cohort_retention",
+    "sales_by_period", "hourly_order_monitor", "products_bought_together", "order_status_at_landing",
+]
 
 
 @pytest.mark.parametrize("name", REPORTS)
