@@ -59,14 +59,16 @@ def read_extract(
 TEXT_COLUMN_SUFFIXES = ("_id", "_zip_code_prefix", "_timestamp", "_date", "_at")
 
 
-def infer_extract_schema(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> StructType:
+def infer_extract_schema(spark: SparkSession, path: str, sample_ratio: float = 1.0, multiline: bool = True) -> StructType:
     """Infer column types from a CSV extract, or from a share of its rows, keeping ids, zip
-    prefixes and time texts as strings."""
+    prefixes and time texts as strings. With ``multiline``, quoted fields may hold line
+    breaks; without it, large files are split among tasks."""
     inferred = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", True)
         .option("samplingRatio", sample_ratio)
+        .option("multiLine", multiline)
         .csv(path)
         .schema
     )
