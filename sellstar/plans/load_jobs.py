@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellstar.operators import quality, quarantine
+from sellstar.operators import load_profiles, quality, quarantine
 from sellstar.plans.model_jobs import models
 from sellstar.plans.models import Models
 from sellstar.session import ensure_utc, output_dir
@@ -46,3 +46,10 @@ def staging_schema_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     views = Models(spark, base_dir, raw_tables=landed)
     diffs = [{"model": m, "source": t} | quality.schema_diff(views.model(m), landed[t]) for m, t in SOURCES.items()]
     return spark.createDataFrame(diffs, SCHEMA_DIFF)
+
+
+def item_profiles_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile of all item lines after each monthly load; only new loads are read in full."""
+    items, folder = models(spark, base_dir).raw["raw_order_items"], output_dir(spark, base_dir, "item_profiles")
+    load_profiles.profile_new_loads(items, ["order_id", "product_id", "seller_id", "price", "freight_value"], folder)
+    return load_profiles.running_profiles(load_profiles.stored_profiles(spark, folder))
