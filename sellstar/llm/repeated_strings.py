@@ -19,13 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sellstar.llm.exchange import bucketed, deal, firsts, in_order, pack, pack_rising, table, unpack, unpack_rising
+from sellstar.llm.exchange import bucketed, deal, firsts, in_order, pack, pack_rising, small_batches, table, unpack, unpack_rising
 from sellstar.llm.text import BASE, CODES, covered, flat, keys_of, mix, ragged, words
 
 WINDOW = 200
 GRAM = 16
 # Segments of one anchor that go into an index together, at most.
 LARGE = 512
+# Bytes of the corpus whose unsettled segments one task gets, and the separate indexes it makes of them by their anchors.
+CELL_BYTES = 16 << 20
+INDEXES = 32
 # Never part of UTF-8; ends each segment.
 STOP = 0xFF
 
@@ -127,10 +130,10 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     buckets = bucketed(docs)
     shards = buckets.shards(buckets.size / 90)
-    cells = max(12, buckets.size >> 19)
+    cells = max(12, buckets.size // CELL_BYTES)
     asked = "shard int, bucket int, anchors binary, keys binary, twice binary"
     told = "bucket int, part int, codes binary"
-    sent = "cell int, bucket int, start binary, size binary, text binary, kind string"
+    sent = "cell int, bucket int, start binary, size binary, text binary, index binary, kind string"
     found = "bucket int, start binary, size binary"
 
     def distinct(rows):
@@ -183,19 +186,20 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         # Windows that repeat within the bucket are settled; one of each is sent for the other buckets.
         here = begin[np.isin(window_keys, window_keys[again])]
         runs = words(covered(np.concatenate([start[done], here]), np.concatenate([end[done], here + window]), len(data)).view(np.uint8), np.array([0, len(data)]), np.arange(256) == 1)
-        out = [[key[0].as_py() % cells, pack_rising(runs.start), pack((runs.end - runs.start).astype(np.uint32)), b"", "done"]]
+        out = [[key[0].as_py() % cells, pack_rising(runs.start), pack((runs.end - runs.start).astype(np.uint32)), b"", b"", "done"]]
         order, cuts = deal(window_keys[single], cells)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if b > a:
                 own = single[order[a:b]]
-                out.append([i, pack_rising(begin[own]), b"", pack(window_keys[own]), "keys"])
+                out.append([i, pack_rising(begin[own]), b"", pack(window_keys[own]), b"", "keys"])
         wanted = one[(codes & 2) > 0]
-        order, cuts = deal(mix(anchor[wanted]), cells)
+        dealt = mix(anchor)
+        order, cuts = deal(dealt[wanted], cells)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if b > a:
                 own = np.sort(wanted[order[a:b]])
                 size = end[own] - start[own]
-                out.append([i, pack_rising(start[own]), pack(size.astype(np.uint32)), data[ragged(start[own], size)].tobytes(), "text"])
+                out.append([i, pack_rising(start[own]), pack(size.astype(np.uint32)), data[ragged(start[own], size)].tobytes(), (dealt[own] % np.uint64(INDEXES)).astype(np.uint8).tobytes(), "text"])
         cell, *rest = zip(*out, strict=True)
         return table(sent, [cell, [key[0].as_py()] * len(out), *rest])
 
@@ -210,20 +214,23 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     out.append([r["bucket"], pack(unpack_rising(r["start"])[twice].astype(np.uint32)), None])
         rows = rows.filter(pa.compute.equal(rows["kind"], "text")).to_pylist()
         if rows:
-            size = [unpack(r["size"], np.uint32).astype(np.int64) for r in rows]
-            joined = np.concatenate(size)
-            text = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
-            first = np.cumsum(joined + 1) - joined - 1
-            data = np.full(len(text) + len(joined), STOP, np.uint8)
-            data[ragged(first, joined)] = text
-            long = np.flatnonzero(longest_matches(data, 2 * window) >= window)
-            owner = np.searchsorted(first, long, "right") - 1
-            begin = np.cumsum([len(s) for s in size]) - [len(s) for s in size]
-            cuts = np.searchsorted(owner, np.append(begin, len(joined)))
-            for r, low, a, b in zip(rows, begin, cuts, cuts[1:], strict=False):
-                if b > a:
-                    start = unpack_rising(r["start"])[owner[a:b] - low] + long[a:b] - first[owner[a:b]]
-                    out.append([r["bucket"], pack(start.astype(np.uint32)), None])
+            start = [unpack_rising(r["start"]) for r in rows]
+            row, start = np.repeat(np.arange(len(rows)), [len(x) for x in start]), np.concatenate(start)
+            size = np.concatenate([unpack(r["size"], np.uint32) for r in rows]).astype(np.int64)
+            text, begin = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8), np.cumsum(size) - size
+            index = np.frombuffer(b"".join(r["index"] for r in rows), np.uint8)
+            hits = []
+            for own in (np.flatnonzero(index == i) for i in np.unique(index)):
+                first = np.cumsum(size[own] + 1) - size[own] - 1
+                data = np.full(first[-1] + size[own[-1]] + 1, STOP, np.uint8)
+                data[ragged(first, size[own])] = text[ragged(begin[own], size[own])]
+                long = np.flatnonzero(longest_matches(data, 2 * window) >= window)
+                segment = np.searchsorted(first, long, "right") - 1
+                hits.append((row[own[segment]], start[own[segment]] + long - first[segment]))
+            asker, at = (np.concatenate(column) for column in zip(*hits, strict=True))
+            order = np.lexsort((at, asker))
+            cuts = np.searchsorted(asker[order], np.arange(len(rows) + 1))
+            out += [[r["bucket"], pack(at[order[a:b]].astype(np.uint32)), None] for r, a, b in zip(rows, cuts, cuts[1:], strict=False) if b > a]
         return table(found, list(zip(*out, strict=True)) if out else [[], [], []])
 
     def finish(key, rows, answers):
@@ -269,4 +276,5 @@ def digests(strings: DataFrame) -> DataFrame:
 
 def document_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes of every document that stand in a repeated string of 200 bytes or more, and a digest of the rest."""
+    small_batches(spark)
     return digests(repeated(spark.read.parquet(f"{base_dir}/documents.parquet")))
