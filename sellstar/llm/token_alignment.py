@@ -16,8 +16,8 @@ import hashlib
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,8 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 LONG_BLANKS = re.compile(r"\s{100000}")
 # Tokens in remembered windows; then a task starts to remember anew.
 REMEMBERED = 2_000_000
+# Marks ids of the second tokenizer.
+SECOND = 1 << 31
 
 
 class Tokenizer(NamedTuple):
@@ -85,59 +87,78 @@ def sentence_pieces(file: str) -> Tokenizer:
 
 
 class Windows:
-    """Alignments of the windows met so far, numbered; `links` of a window are pairs of ids and how often they are linked."""
+    """Alignments of the windows met so far, numbered.
+
+    A window is known by the ids of both tokenizers in one array, those of the second
+    marked with `SECOND`. `groups` holds its groups as text, `counts` how many groups,
+    links and entries in `pairs` it has; `pairs` and `times` are linked ids and how often.
+    """
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self.sizes = [np.array([len(t) for t in x.tokens]) for x in (a, b)]
         self.spaced = [np.array([t.startswith(b" ") for t in x.tokens]) for x in (a, b)]
-        self.lengths = [s.tolist() for s in self.sizes]
+        self.written = [f"{i}{end}" for end in ",|;" for x in (a, b) for i in range(len(x.tokens))]
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[tuple[bytes, bytes], int] = {}
+        self.number: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.counts: list[tuple[int, int]] = []
-        self.pairs: list[int] = []
-        self.times: list[int] = []
+        self.counts = np.zeros((0, 3), np.int64)
+        self.pairs = self.times = np.zeros(0, np.int64)
         self.held = 0
 
     def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the windows of two runs of ids for the same bytes, and the byte where each starts."""
         starts = [np.cumsum(size[ids]) - size[ids] for size, ids in zip(self.sizes, (a, b), strict=True)]
         cuts = np.intersect1d(*[s[spaced[ids]] for s, spaced, ids in zip(starts, self.spaced, (a, b), strict=True)], assume_unique=True)
-        (ax, bx), (a_raw, b_raw) = [(np.append(np.searchsorted(s, cuts), len(s)) * 4).tolist() for s in starts], [x.astype(np.uint32).tobytes() for x in (a, b)]
-        keys = [(a_raw[i:j], b_raw[k:l]) for i, j, k, l in zip(ax, ax[1:], bx, bx[1:], strict=False)]
-        number = self.number
-        for key in set(keys) - number.keys():
-            number[key] = len(self.groups)
-            self.learn(*[np.frombuffer(x, np.uint32).tolist() for x in key])
-        return np.array([number[k] for k in keys], np.int64), cuts
-
-    def learn(self, a: list[int], b: list[int]) -> None:
-        groups, links, n = [], Counter(), 0
-        length_a, length_b = self.lengths
-        i = j = 0
-        while i < len(a):
-            first_a, first_b = i, j
-            end_a, end_b = length_a[a[i]], length_b[b[j]]
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + length_a[a[i]], i + 1
-                else:
-                    end_b, j = end_b + length_b[b[j]], j + 1
-            own_a, own_b = a[first_a:i], b[first_b:j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            n += len(own_a) * len(own_b)
-            times_b = Counter(own_b).items()
-            for x, m in Counter(own_a).items():
-                for y, k in times_b:
-                    links[x << 32 | y] += m * k
-        self.groups.append(";".join(groups))
-        self.counts.append((len(groups), n, len(links)))
-        self.pairs += links.keys()
-        self.times += links.values()
-        self.held += len(a) + len(b)
+        at_a, at_b = (np.append(np.searchsorted(s, cuts), len(s)) for s in starts)
+        both = np.empty(len(a) + len(b), np.uint32)
+        both[np.arange(len(a)) + np.repeat(at_b[:-1], np.diff(at_a))] = a
+        both[np.arange(len(b)) + np.repeat(at_a[1:], np.diff(at_b))] = b | SECOND
+        raw, ends = both.tobytes(), ((at_a + at_b) * 4).tolist()
+        keys = [raw[i:j] for i, j in zip(ends, ends[1:], strict=False)]
+        number = list(map(self.number.get, keys))
+        new = list({key for key, known in zip(keys, number, strict=True) if known is None})
+        if new:
+            self.learn(new)
+            number = list(map(self.number.__getitem__, keys))
+        return np.array(number, np.int64), cuts
+
+    def learn(self, keys: list[bytes]) -> None:
+        """Align all new windows at once; they follow each other like words of one text."""
+        self.number |= zip(keys, range(len(self.groups), len(self.groups) + len(keys)), strict=True)
+        both = np.frombuffer(b"".join(keys), np.uint32).astype(np.int64)
+        window = np.repeat(np.arange(len(keys)), [len(k) // 4 for k in keys])
+        second = both >= SECOND
+        sides = [both[~second], both[second] - SECOND]
+        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, sides, strict=True)]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(shared, e) for e in ends]
+        window_of = window[~second][np.searchsorted(ends[0], shared)]
+
+        # Ids with what follows each: a comma within a side, else the mark between sides or groups.
+        side = np.concatenate([group[0] * 2, group[1] * 2 + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        last = np.append(side[1:] != side[:-1], True)
+        first_size, all_sizes = len(self.sizes[0]), sum(map(len, self.sizes))
+        code = np.concatenate([sides[0], sides[1] + first_size])[order] + all_sizes * last * (1 + side % 2)
+        parts = list(map(self.written.__getitem__, code.tolist()))
+        edges = np.append(0, np.cumsum(np.bincount(window, minlength=len(keys)))).tolist()
+        self.groups += ["".join(parts[i:j]) for i, j in zip(edges, edges[1:], strict=False)]
+
+        # Different ids of a group's sides, each with each.
+        (key_a, times_a), (key_b, times_b) = (np.unique(g << 32 | ids, return_counts=True) for g, ids in zip(group, sides, strict=True))
+        first = np.searchsorted(key_b >> 32, np.arange(len(shared) + 1))
+        partners = np.diff(first)[key_a >> 32]
+        other = ragged(first[key_a >> 32], partners)
+        one = np.repeat(np.arange(len(key_a)), partners)
+        self.pairs = np.append(self.pairs, (key_a[one] & 0xFFFFFFFF) << 32 | key_b[other] & 0xFFFFFFFF)
+        self.times = np.append(self.times, times_a[one] * times_b[other])
+        links = np.bincount(group[0], minlength=len(shared)) * np.bincount(group[1], minlength=len(shared))
+        counts = [np.bincount(window_of, minlength=len(keys)), np.bincount(window_of, links, len(keys)), np.bincount(window_of[key_a[one] >> 32], minlength=len(keys))]
+        self.counts = np.vstack([self.counts, np.stack(counts, axis=1).astype(np.int64)])
+        self.held += len(both)
 
 
 class Aligned(NamedTuple):
@@ -160,20 +181,19 @@ def align(texts: list[str | None], a: Tokenizer, b: Tokenizer, windows: Windows)
         ids.append((x, y, len(own)) if same else ([], [], 0))
     if windows.held > REMEMBERED:
         windows.forget()
-    joined = [np.array([i for row in ids for i in row[side]], np.int64) for side in (0, 1)]
-    number, at = windows.cut(*joined)
+    number, at = windows.cut(*[np.fromiter(chain.from_iterable(row[side] for row in ids), np.int64) for side in (0, 1)])
     ends = np.cumsum([row[2] for row in ids])
     doc = np.searchsorted(ends, at, "right")
     first = np.searchsorted(doc, np.arange(len(ids) + 1))
-    groups, links, size = np.array(windows.counts, np.int64).reshape(-1, 3).T
+    groups, links, size = windows.counts.T
     total = lambda of: np.bincount(doc, of[number], len(ids)).astype(np.int64)
     texts_of = [windows.groups[i] for i in number.tolist()]
-    digests = [hashlib.sha256(";".join(texts_of[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(first[:-1], first[1:], strict=True)]
+    digests = [hashlib.sha256("".join(texts_of[i:j])[:-1].encode()).hexdigest() if i < j else "" for i, j in zip(first[:-1], first[1:], strict=True)]
     # All links of all windows, summed for each document and pair.
     entries = ragged((np.cumsum(size) - size)[number], size[number])
-    pairs, place = np.unique(np.array(windows.pairs, np.int64)[entries], return_inverse=True)
+    pairs, place = np.unique(windows.pairs[entries], return_inverse=True)
     key, where = np.unique(np.repeat(doc, size[number]) * max(1, len(pairs)) + place, return_inverse=True)
-    times = np.bincount(where, np.array(windows.times, np.int64)[entries], len(key)).astype(np.int64)
+    times = np.bincount(where, windows.times[entries], len(key)).astype(np.int64)
     holder, place = np.divmod(key, max(1, len(pairs)))
     documents = {
         "n_a": np.array([len(x) for x, _, _ in ids], np.int64), "n_b": np.array([len(y) for _, y, _ in ids], np.int64),
