@@ -8,6 +8,7 @@ expression with bounded errors decides and gives the span.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from sellstar.llm.exchange import small_batches
 from sellstar.llm.text import ALPHANUMERIC, LOWER, slices
 
 PHRASES = {
@@ -57,6 +59,17 @@ def seeds(notice: Notice) -> list[tuple[int, str]]:
     return [(int(a), notice.text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def matches(pattern: regex.Pattern, text: bytes, low: int, high: int) -> Iterator[regex.Match]:
+    """The best match of a stretch, then the best ones before and after it, and so on."""
+    stretches = [(low, high)]
+    while stretches:
+        low, high = stretches.pop()
+        match = pattern.search(text, low, high)
+        if match:
+            yield match
+            stretches += [(low, match.start()), (match.end(), high)]
+
+
 class Scanner:
     def __init__(self, phrases: dict[str, str], notices: tuple[Notice, ...]):
         self.phrases = [(f" {phrase} ".encode(), label) for phrase, label in phrases.items()]
@@ -94,7 +107,7 @@ class Scanner:
                 while (more := max((h for a, h in spans if a <= high), default=high)) > high:
                     high = more
                 reach = high
-                for match in pattern.finditer(text, low, high):
+                for match in matches(pattern, text, low, high):
                     first, end = text.count(b" ", 0, match.start()) - 1, text.count(b" ", 0, match.end())
                     found[notice.label, first] = {"label": notice.label, "first": first, "end": end, "errors": sum(match.fuzzy_counts), "likeness": 1 - sum(match.fuzzy_counts) / len(notice.text)}
         return sorted(found.values(), key=lambda n: (n["first"], n["label"]))
@@ -145,4 +158,5 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: t
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices of every document, so that texts with unsuitable terms can be left out."""
+    small_batches(spark)
     return scan_licenses(spark.read.parquet(f"{base_dir}/documents.parquet"))

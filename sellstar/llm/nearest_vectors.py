@@ -25,7 +25,11 @@ COPIES = 6
 
 
 class Settings(NamedTuple):
-    """A vector is copied to lists up to `copy_ratio` times as far as its nearest; a query searches lists up to `search_ratio`."""
+    """A vector is copied to lists up to `copy_ratio` times as far as its nearest; a query searches lists up to `search_ratio`.
+
+    At most `most_lists` are searched, which can lose neighbours among very many
+    vectors. With both search settings unbounded every list is, and the result is exact.
+    """
 
     list_size: int = 250
     copy_ratio: float = 1.1
@@ -55,10 +59,10 @@ def centroids(sample: np.ndarray, n: int) -> np.ndarray:
         cells = [h for h in halves if len(h)]
         if all(len(c) == 1 for c in cells):
             break
-    means = np.array([sample[c].mean(axis=0) for c in cells], np.float32)
+    means = np.array([sample[c].mean(axis=0) for c in cells])
     near = np.concatenate([distances(part, means).argmin(axis=1) for part in np.array_split(sample, len(sample) // 5000 + 1)])
     moved = [sample[near == i].mean(axis=0) if (near == i).any() else means[i] for i in range(len(means))]
-    return np.unique(np.array(moved, np.float32), axis=0)
+    return np.unique(np.array(moved), axis=0)
 
 
 class Graph:
@@ -105,7 +109,7 @@ class Graph:
         return best[:, :n], np.sqrt(far[:, :n])
 
 
-def matrix(vectors: pa.Array, kind: type = np.float32) -> np.ndarray:
+def matrix(vectors: pa.Array, kind: type = np.float64) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(vectors), -1)
@@ -124,7 +128,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, settings: Setti
     that are null, all zero, or hold nulls or numbers that aren't finite take no
     part, nor do those of another length than most, and rows without an id. Of
     vectors with one id the nearest counts, of queries the smallest. Ties go to the
-    smaller vec_id. Fewer than k vectors are all returned.
+    smaller vec_id. Fewer than k vectors are all returned. Distances are measured in
+    double precision, so squares of components beyond about 1e150 overflow.
     """
     spark = vectors.sparkSession
     vectors, queries = usable(vectors), usable(queries)
@@ -135,7 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, settings: Setti
     vectors, queries = vectors.where(of_size), queries.where(of_size).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     share = min(1.0, SAMPLE / total)
     taken = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("embedding").toArrow()
-    sample = matrix(taken["embedding"]) if taken.num_rows else np.zeros((1, sizes["size"]), np.float32)
+    sample = matrix(taken["embedding"]) if taken.num_rows else np.zeros((1, sizes["size"]))
     graph = spark.sparkContext.broadcast(Graph(centroids(sample, max(1, min(total // settings.list_size, len(sample) // PER_CENTROID)))))
 
     def posted(batches):
@@ -171,8 +176,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, settings: Setti
     def compared(rows, asking):
         out = []
         if rows.num_rows and asking.num_rows:
-            points, ids = matrix(rows["embedding"], np.float64), rows["vec_id"].to_numpy()
-            for query, vector in zip(asking["vec_id"].to_pylist(), matrix(asking["embedding"], np.float64), strict=True):
+            points, ids = matrix(rows["embedding"]), rows["vec_id"].to_numpy()
+            for query, vector in zip(asking["vec_id"].to_pylist(), matrix(asking["embedding"]), strict=True):
                 gap = points - vector
                 far = np.sqrt((gap * gap).sum(axis=1))
                 far[ids == query] = np.inf

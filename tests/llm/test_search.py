@@ -61,6 +61,26 @@ def test_licenses(spark):
     assert rows[7].first_word == 50_000 and rows[5].n_words == 0
 
 
+def test_a_notice_beside_a_better_one_counts():
+    # Invented texts with misspelt notices; each distance is counted letter by letter.
+    def errors(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    scanner, wanted = licenses.Scanner({}, licenses.NOTICES[:1]), "gnu general public license"
+    for text in ("gnu generel public license gnu general public license", "gnu general public license and gnu genral publik license gnu general public licence x",
+                 "gnu general hospital public license", "a gnu general public licens", "general public license"):
+        words = text.split()
+        found = scanner.scan(text.encode())[-1]
+        near = {i for i in range(len(words) - 3) if errors(" ".join(words[i : i + 4]), wanted) <= 3}
+        assert {n["first"] for n in found} == near, text
+        assert all(errors(" ".join(words[n["first"] : n["end"]]), wanted) == n["errors"] for n in found)
+
+
 def test_nearest_vectors(spark, monkeypatch):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(3000, 16)).astype(np.float32)
@@ -80,6 +100,15 @@ def test_nearest_vectors(spark, monkeypatch):
         assert [r.score for r in own] == [far[r.vec_id] for r in own]
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert hits >= 0.9 * 300
+    every = nearest_vectors.Settings(search_ratio=float("inf"), most_lists=10**6)
+    exact = nearest_vectors.nearest(table, table.where("vec_id = 700"), settings=every).orderBy("rank").collect()
+    far = np.sqrt(((points.astype(float) - points[700].astype(float)) ** 2).sum(axis=1))
+    far[700] = np.inf
+    assert [r.vec_id for r in exact] == np.lexsort((np.arange(3000), far))[:10].tolist()
+    # Squares of these don't fit 32-bit floats.
+    large = spark.createDataFrame([(i, [1e20 * (i + 1)] * 16) for i in range(6000, 6004)], table.schema)
+    found = nearest_vectors.nearest(table.union(large), large.where("vec_id = 6000")).where("rank <= 3").orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [6001, 6002, 6003]
     assert nearest_vectors.nearest(table.limit(0), table).count() == 0
     few = table.where("vec_id < 4")
     assert nearest_vectors.nearest(few, few).count() == 12
