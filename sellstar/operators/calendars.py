@@ -308,6 +308,16 @@ def relative_dates(spark: SparkSession, as_of: dt.datetime, n: int = 1) -> DataF
     )
 
 
+def epoch_to_local_time(df: DataFrame, col: str, target_tz: str, unit: str = "seconds", alias_prefix: str = "event") -> DataFrame:
+    """Adds the wall-clock time and date in ``target_tz`` of an epoch number in seconds, milliseconds or microseconds.
+
+    Every instant has one wall-clock time, also around clock changes; around those
+    two instants may share one. NULL stays NULL.
+    """
+    local = D.convert_timezone(D.from_unixtimestamp(col, unit), target_tz)
+    return df.select("*", local.alias(f"{alias_prefix}_local"), F.to_date(local).alias(f"{alias_prefix}_date"))
+
+
 def normalize_event_time(df: DataFrame, col: str, source_tz: str, alias_prefix: str = "purchase") -> DataFrame:
     """Local wall-clock time to UTC, epoch seconds and the nearest midnight."""
     local = F.col(col)

@@ -358,20 +358,24 @@ def group_quantile(
 
     Works on a per-group histogram of distinct values (map-side combined),
     so a hot group contributes its distinct values, not its rows, to any
-    single window partition.
+    single window partition. Without groups, ranges of values are counted apart.
     """
     keys = list(group_by or [])
     v = F.col(col)
     hist = df.where(v.isNotNull()).groupBy(*keys, col).agg(F.count("*").alias("_n"))
-    run = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = hist.select(
-        *keys,
-        col,
-        (F.sum("_n").over(run) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(run).alias("_through"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
+    parts, below, total = keys, F.lit(0), F.sum("_n").over(Window.partitionBy(*keys))
+    if not keys:
+        hist = hist.checkpoint()
+        bounds = [F.lit(b) for b in bucket_bounds_many(hist, [col])[col]]
+        hist = hist.withColumn("_range", count_below(v, bounds, 0))
+        lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = hist.groupBy("_range").agg(F.sum("_n").alias("_own"))
+        # One row for each range.
+        ranges = ranges.select("_range", F.coalesce(F.sum("_own").over(lower), F.lit(0)).alias("_below"), F.sum("_own").over(Window.partitionBy()).alias("_total"))
+        hist = hist.join(F.broadcast(ranges), "_range")
+        parts, below, total = ["_range"], F.col("_below"), F.col("_total")
+    run = below + F.sum("_n").over(Window.partitionBy(*parts).orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+    cum = hist.select(*keys, col, (run - F.col("_n")).alias("_before"), run.alias("_through"), total.alias("_total"))
     pos = F.lit(quantile) * (F.col("_total") - 1)
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
     # value at 0-based rank r: the value whose [before, through) covers r

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellstar.functions.money import MONEY_TOTAL
+from sellstar.operators.quantiles import with_rank
 
 
 def delivery_delay_report(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -43,8 +44,7 @@ def seller_performance(facts: DataFrame) -> DataFrame:
     """Revenue, items, freight share and late shipping per seller, ranked by revenue.
 
     ``facts`` are fact rows with their ``shipping_limit_date`` and
-    ``order_delivered_carrier_date``. Only the ranking, over one short row per
-    seller, needs all sellers in order.
+    ``order_delivered_carrier_date``. They are summed per seller once.
     """
     handed = F.col("order_delivered_carrier_date")
     late = F.count_if(handed > F.col("shipping_limit_date"))
@@ -54,7 +54,7 @@ def seller_performance(facts: DataFrame) -> DataFrame:
         F.avg(F.col("freight_percentage").cast("double")).alias("mean_freight_share"),
         F.try_divide(late, F.count(handed)).alias("late_shipping_share"),
     )
-    return per_seller.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("revenue"))))
+    return with_rank(per_seller.checkpoint(), "revenue", "revenue_rank").withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
 
 
 def review_score_summary(

@@ -89,15 +89,19 @@ def _snapshots(target_dir: str) -> str:
     return f"{target_dir.rstrip('/')}/snapshots"
 
 
+def _snapshot_log(target_dir: str) -> str:
+    return f"{target_dir.rstrip('/')}/snapshot_log"
+
+
 def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot in the log; one whose write was cut short is not in it."""
     try:
-        snaps = spark.read.parquet(_snapshots(target_dir))
+        upto = spark.read.schema("upto long").parquet(_snapshot_log(target_dir)).agg(F.max("upto")).first()[0]
     except AnalysisException:
-        return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
+        upto = None
     if upto is None:
         return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+    return spark.read.parquet(f"{_snapshots(target_dir)}/upto={upto}"), upto
 
 
 def current_orders(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -126,6 +130,7 @@ def compact(spark: SparkSession, target_dir: str) -> int:
         return covered
     current = current_orders(spark, target_dir)
     current.write.mode("overwrite").parquet(f"{_snapshots(target_dir)}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(_snapshot_log(target_dir))
     return upto
 
 

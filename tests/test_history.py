@@ -8,10 +8,11 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
-from sellstar.operators import baskets, landing, periods
+from sellstar.operators import baskets, calendars, landing, periods, quality, quantiles
 
 HOUR = dt.timedelta(hours=1)
 
@@ -89,3 +90,25 @@ def test_status_at_landing(spark):
     )
     assert Counter(tuple(r) for r in found.collect()) == expected
     assert found.where(F.col("version_loaded_at").isNull() != (F.col("order_known_at").isNull() | (F.col("order_known_at") > F.col("item_loaded_at")))).count() == 0
+
+
+def test_epoch_to_local_time(spark):
+    # Around both clock changes of Sao Paulo, and before 1970.
+    moments = [dt.datetime(2017, 10, 15, 2, 59, 59, 999000), dt.datetime(2017, 10, 15, 3), dt.datetime(2018, 2, 18, 1, 30), dt.datetime(2018, 2, 18, 2, 30), dt.datetime(1969, 12, 31, 23)]
+    ms = [round((m - dt.datetime(1970, 1, 1)) / dt.timedelta(milliseconds=1)) for m in moments] + [None]
+    found = calendars.epoch_to_local_time(spark.createDataFrame([(x,) for x in ms], "ms long"), "ms", "America/Sao_Paulo", "milliseconds").collect()
+    local = [m.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("America/Sao_Paulo")).replace(tzinfo=None) for m in moments] + [None]
+    assert [tuple(r) for r in found] == [(x, t, t and t.date()) for x, t in zip(ms, local)]
+
+
+def test_ranks_and_quantiles_over_value_ranges(spark, monkeypatch):
+    rng = random.Random(9)
+    values = [rng.randint(0, 40) for _ in range(300)]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate([*values, None])], "id long, v long")
+    ranked = quantiles.with_rank(table, "v", "place", 20).collect()
+    assert {r.id: r.place for r in ranked} == {i: 301 if v is None else 1 + sum(x > v for x in values) for i, v in enumerate([*values, None])}
+    monkeypatch.setattr(quality, "bucket_bounds_many", lambda df, cols: quantiles.bucket_bounds_many(df, cols, 7))
+    for q in (0.0, 0.31, 0.5, 1.0):
+        at = q * 299
+        low, high = sorted(values)[int(at)], sorted(values)[min(299, int(at) + 1)]
+        assert abs(quality.group_quantile(table, "v", q).first().observed - (low + (high - low) * (at - int(at)))) < 1e-9

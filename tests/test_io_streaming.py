@@ -100,6 +100,8 @@ def test_compacted_snapshot_plus_later_slices_equals_full_history(spark, sf001):
     upsert_orders(spark, f"{src}/*", RAW_SCHEMAS["raw_orders"], target, ckpt, 2)
     upto = compact(spark, target)
     assert compact(spark, target) == upto
+    # A later snapshot whose write was cut short holds only some rows and isn't in the log.
+    current_orders(spark, target).limit(3).write.parquet(f"{target}/snapshots/upto={upto + 1}")
     _split_by_month(spark, raw, "_loaded_at", src, months[half:])
     got = upsert_orders(spark, f"{src}/*", RAW_SCHEMAS["raw_orders"], target, ckpt, 2)
     full = spark.read.parquet(f"{target}/slices").drop("batch")
