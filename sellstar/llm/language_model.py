@@ -29,6 +29,8 @@ STEPS = 2048
 NEVER = 65535
 # A history that occurs more often than this is split among shards.
 SPLIT = 100_000
+# Of keys of histories; a shard has about a million, so hardly two get the same.
+HISTORY_BITS = 40
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
@@ -110,6 +112,15 @@ def sum_by(keys: tuple[np.ndarray, ...], values: np.ndarray) -> tuple[list[np.nd
     return [k[heads] for k in ranked], np.add.reduceat(values[order], heads) if len(heads) else values[:0]
 
 
+def pack_steps(keys: np.ndarray, bits: int = 64) -> bytes:
+    """Rising keys as steps of their first bits."""
+    return pack(np.diff(keys >> np.uint64(64 - bits), prepend=np.uint64(0)))
+
+
+def unpack_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
 class Tokens:
     """Tokens of a bucket: keys of its words and of the end of each text."""
 
@@ -133,7 +144,11 @@ class Tokens:
 
 
 class Level:
-    """The distinct n-grams of a bucket; those with a history that other buckets have too are in the order in which shards are asked for them."""
+    """The distinct n-grams of a bucket, and the order in which shards are asked for them.
+
+    A bucket asks only for n-grams whose first and last n - 1 tokens other buckets
+    have too; it alone has the others and knows their counts.
+    """
 
     def __init__(self, tokens: Tokens, n: int, shards: int, count: np.ndarray | None = None, shared: np.ndarray | None = None):
         grams = tokens.grams(n)
@@ -144,9 +159,9 @@ class Level:
             full = tokens.place[one] >= n - 1
             before = np.maximum(one - 1, 0)
             history = np.where(full, tokens.grams(n - 1)[before], own)
-            self.seen = np.where(full, count[before], 0).astype(np.uint32)
-            self.asked = full & shared[before]
-        self.successor = tokens.keys[one].astype(np.uint32)
+            self.seen = np.where(full, count[before], 0).astype(np.uint64)
+            self.asked = full & shared[before] & shared[one]
+            self.successor = tokens.numbers[one]
         dealt = history if n == 1 else mix(history + self.successor % (self.seen // SPLIT + 1))
         by_history = np.argsort(history)
         by_history = by_history[self.asked[by_history]]
@@ -164,7 +179,7 @@ class Level:
 
     def totals(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         """Learned occurrences of every distinct n-gram, and whether it was learned and other buckets have it too."""
-        told = self.back(answers, "counts", np.uint32)
+        told = self.back(answers, "counts", np.uint64)
         return np.where(told > 0, told, self.counts).astype(np.int64), told > 0
 
 
@@ -188,25 +203,30 @@ def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame
 
     def ask(key, rows):
         level = Level(Tokens(in_order(rows)), 1, word_shards)
-        return table(asked, [[i for i, _ in level.parts], [key[0].as_py()] * len(level.parts), [pack(level.history[o]) for _, o in level.parts], [pack(level.counts[o]) for _, o in level.parts]])
+        return table(asked, [[i for i, _ in level.parts], [key[0].as_py()] * len(level.parts), [pack_steps(level.history[o]) for _, o in level.parts], [pack(level.counts[o]) for _, o in level.parts]])
 
     def count(key, rows):
-        keys = [unpack(k.as_py(), np.uint64) for k in rows["keys"]]
+        keys = [unpack_steps(k.as_py()) for k in rows["keys"]]
         own, buckets_with = np.unique(np.concatenate(keys), return_counts=True)
         total = np.zeros(len(own), np.int64)
         for k, c in zip(keys, rows["counts"], strict=True):
             total[np.searchsorted(own, k)] += unpack(c.as_py(), np.uint32)
         # A bucket that alone has a word knows its count.
-        answer = np.where(buckets_with > 1, total, 0).astype(np.uint32)
-        parts = [pack(answer[np.searchsorted(own, k)]) for k in keys]
+        answer = np.where(buckets_with > 1, total, 0).astype(np.uint64)
+        # Frequent words get small numbers, which take little room when they follow histories.
+        number = np.empty(len(own), np.uint32)
+        number[np.argsort(-total, kind="stable")] = np.arange(len(own)) * word_shards + key[0].as_py()
+        number[buckets_with == 1] = 0
+        parts, numbers = ([pack(x[np.searchsorted(own, k)]) for k in keys] for x in (answer, number))
         rest = [0] * (len(parts) - 1)
-        return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(parts), [1] * len(parts), parts, [b""] * len(parts), [int(total.sum()), *rest], [int((total > 0).sum()), *rest]])
+        return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(parts), [1] * len(parts), parts, numbers, [int(total.sum()), *rest], [int((total > 0).sum()), *rest]])
 
     def known(tokens, answers, n):
         """For each token, learned occurrences of the n-gram that ends there, whether other buckets have it too, and the token's probability."""
         own = [a for a in answers if a["level"] == n]
         if n == 1:
             level = Level(tokens, 1, word_shards)
+            tokens.numbers = level.back(own, "codes", np.uint32)[level.which]
             counts, shared = (x[level.which] for x in level.totals(own))
             return counts, shared, (counts + 1) / (answers[0]["tokens"] + answers[0]["types"] + 1)
         counts, shared, lower = known(tokens, answers, n - 1)
@@ -227,14 +247,15 @@ def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame
             for i, o in level.parts:
                 heads = np.flatnonzero(np.concatenate([[True], level.history[o[1:]] != level.history[o[:-1]]]))
                 sizes = np.diff(np.append(heads, len(o))).astype(np.uint32)
-                out.append([i, key[0].as_py(), *map(pack, [level.history[o[heads]], level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])])
+                out.append([i, key[0].as_py(), pack_steps(level.history[o[heads]], HISTORY_BITS), *map(pack, [level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])])
             return table(sent, list(zip(*out, strict=True)) if out else [[]] * 7)
 
         return climbed
 
     def look_up(n):
         def looked_up(key, rows):
-            parts = {name: [unpack(v.as_py(), kind) for v in rows[name]] for name, kind in (("histories", np.uint64), ("seen", np.uint32), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32))}
+            parts = {name: [unpack(v.as_py(), kind) for v in rows[name]] for name, kind in (("seen", np.uint64), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32))}
+            parts["histories"] = [unpack_steps(v.as_py()) for v in rows["histories"]]
             ends = np.cumsum([len(p) for p in parts["successors"]])[:-1]
             of = {name: np.concatenate(part) for name, part in parts.items()}
             history = np.repeat(of["histories"], of["sizes"])
@@ -252,7 +273,7 @@ def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame
             else:
                 # Only a longer history needs the counts, and a bucket that alone has an n-gram knows its own.
                 buckets_with = np.bincount(at[at >= 0], minlength=len(total))
-                answers = np.append(np.where(buckets_with > 1, total, 0), 0)[at].astype(np.uint32)
+                answers = np.append(np.where(buckets_with > 1, total, 0), 0)[at].astype(np.uint64)
             parts = [pack(p) for p in np.split(answers, ends)]
             none = [b""] * len(parts)
             counts, codes = (parts, none) if n < order else (none, parts)
@@ -277,12 +298,15 @@ def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame
 
     grouped = buckets.docs.groupBy("bucket")
     counted = grouped.applyInArrow(ask, asked).groupBy("shard").applyInArrow(count, told)
+    # Each level's answers are sent to the buckets once and stay there for the levels after it.
+    targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = counted.repartition(targets, "bucket")
     sums = counted.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"))
     answers = counted.withColumns({"tokens": sums.select("tokens").scalar(), "types": sums.select("types").scalar()})
     for n in range(2, order + 1):
         climbed = grouped.cogroup(answers.groupBy("bucket")).applyInArrow(climb(n), sent)
         totals = {"tokens": sums.select("tokens").scalar(), "types": sums.select("types").scalar()}
-        answers = answers.union(climbed.groupBy("shard").applyInArrow(look_up(n), told).withColumns(totals))
+        answers = answers.union(climbed.groupBy("shard").applyInArrow(look_up(n), told).repartition(targets, "bucket").withColumns(totals))
     return grouped.cogroup(answers.groupBy("bucket")).applyInArrow(finish, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
