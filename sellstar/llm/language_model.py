@@ -29,8 +29,8 @@ STEPS = 2048
 NEVER = 65535
 # A history that occurs more often than this is split among shards.
 SPLIT = 100_000
-# Of keys of histories; a shard has about a million, so hardly two get the same.
-HISTORY_BITS = 40
+# Of keys of histories; a shard has some 100,000, so hardly two get the same.
+HISTORY_BITS = 34
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
@@ -112,6 +112,15 @@ def sum_by(keys: tuple[np.ndarray, ...], values: np.ndarray) -> tuple[list[np.nd
     return [k[heads] for k in ranked], np.add.reduceat(values[order], heads) if len(heads) else values[:0]
 
 
+def squeeze(packed: bytes) -> bytes:
+    """Entropy coding, which Spark's own compression of exchanges leaves out; starts with the length."""
+    return len(packed).to_bytes(8, "little") + pa.compress(packed, codec="zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> bytes:
+    return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), codec="zstd", asbytes=True)
+
+
 def pack_steps(keys: np.ndarray, bits: int = 64) -> bytes:
     """Rising keys as steps of their first bits."""
     return pack(np.diff(keys >> np.uint64(64 - bits), prepend=np.uint64(0)))
@@ -247,15 +256,16 @@ def score(docs: DataFrame, order: int = 3, strength: float = 100.0) -> DataFrame
             for i, o in level.parts:
                 heads = np.flatnonzero(np.concatenate([[True], level.history[o[1:]] != level.history[o[:-1]]]))
                 sizes = np.diff(np.append(heads, len(o))).astype(np.uint32)
-                out.append([i, key[0].as_py(), pack_steps(level.history[o[heads]], HISTORY_BITS), *map(pack, [level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])])
+                packed = [pack_steps(level.history[o[heads]], HISTORY_BITS), *map(pack, [level.seen[o[heads]], sizes, level.successor[o], level.counts[o]])]
+                out.append([i, key[0].as_py(), *map(squeeze, packed)])
             return table(sent, list(zip(*out, strict=True)) if out else [[]] * 7)
 
         return climbed
 
     def look_up(n):
         def looked_up(key, rows):
-            parts = {name: [unpack(v.as_py(), kind) for v in rows[name]] for name, kind in (("seen", np.uint64), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32))}
-            parts["histories"] = [unpack_steps(v.as_py()) for v in rows["histories"]]
+            parts = {name: [unpack(expand(v.as_py()), kind) for v in rows[name]] for name, kind in (("seen", np.uint64), ("sizes", np.uint32), ("successors", np.uint32), ("counts", np.uint32))}
+            parts["histories"] = [unpack_steps(expand(v.as_py())) for v in rows["histories"]]
             ends = np.cumsum([len(p) for p in parts["successors"]])[:-1]
             of = {name: np.concatenate(part) for name, part in parts.items()}
             history = np.repeat(of["histories"], of["sizes"])
