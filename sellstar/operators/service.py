@@ -9,13 +9,13 @@ from sellstar.functions.money import MONEY_TOTAL
 from sellstar.operators.quantiles import with_rank
 
 
-def delivery_delay_report(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Days to delivery against the estimate, per purchase month and customer state.
+def delivered_orders(stg_orders: DataFrame) -> DataFrame:
+    """One row per delivered order with the dates ``bought``, ``delivered`` and ``estimated``.
 
     Repeated order rows count as one order with the earliest purchase and the
-    latest delivery and estimate. Orders never delivered are left out.
+    latest delivery and estimate.
     """
-    orders = (
+    return (
         stg_orders.groupBy("order_id", "customer_id")
         .agg(
             F.min(F.to_date("order_purchase_timestamp")).alias("bought"),
@@ -24,10 +24,14 @@ def delivery_delay_report(stg_orders: DataFrame, dim_customers: DataFrame) -> Da
         )
         .where("delivered IS NOT NULL")
     )
+
+
+def delivery_delay_report(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Days to delivery against the estimate, per purchase month and customer state; see `delivered_orders`."""
     states = dim_customers.select(F.col("customer_key").alias("customer_id"), "customer_state").distinct()
     late = F.count_if(F.col("delivered") > F.col("estimated"))
     return (
-        orders.join(states, "customer_id", "left")
+        delivered_orders(stg_orders).join(states, "customer_id", "left")
         .groupBy(F.date_format("bought", "yyyy-MM").alias("month"), "customer_state")
         .agg(
             F.count("*").alias("delivered_orders"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellstar.operators import load_profiles, quality, quarantine
 from sellstar.plans.model_jobs import models
-from sellstar.plans.models import Models
+from sellstar.plans.models import CALENDAR_FIRST, CALENDAR_LAST, Models
 from sellstar.session import ensure_utc, output_dir
-from sellstar.sources import fact_store
+from sellstar.sources import fact_store, published_fact
 from sellstar.sources.raw import read_landed
 
 SOURCES = {
@@ -20,6 +23,8 @@ SOURCES = {
     "stg_reviews": "raw_order_reviews",
     "stg_sellers": "raw_sellers",
 }
+# The sales fact is published as of this time first, then with all that landed since.
+FIRST_PUBLISHED = "2018-01-01"
 SCHEMA_DIFF = (
     "model string, source string, model_columns int, source_columns int, counts_equal boolean, "
     "dropped array<string>, added array<string>, retyped array<string>"
@@ -53,3 +58,19 @@ def item_profiles_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
     items, folder = models(spark, base_dir).raw["raw_order_items"], output_dir(spark, base_dir, "item_profiles")
     load_profiles.profile_new_loads(items, ["order_id", "product_id", "seller_id", "price", "freight_value"], folder)
     return load_profiles.running_profiles(load_profiles.stored_profiles(spark, folder))
+
+
+def publish_checked_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the sales fact twice, as of the start of 2018 and as of now, and report each month.
+
+    Months that fail their checks keep what was published before. Each call publishes
+    into a new folder, so the report never depends on earlier calls.
+    """
+    m, folder = models(spark, base_dir), output_dir(spark, base_dir, "published_fact", uuid.uuid4().hex)
+    days = [day.strftime("%Y%m%d") for day in (CALENDAR_FIRST, CALENDAR_LAST)]
+    dimensions = {"customer_key": m.dim_customers, "product_key": m.dim_products, "seller_key": m.dim_sellers}
+    landed = F.col("_loaded_at") < F.lit(FIRST_PUBLISHED).cast("timestamp")
+    before = Models(spark, None, raw_tables={t: m.raw[t].where(landed) for t in ("raw_orders", "raw_order_items")})
+    for facts in (before.fact_orders, m.fact_orders):
+        run = published_fact.publish(published_fact.with_failed_checks(facts, dimensions, *days), folder)
+    return published_fact.published_months(run, published_fact.published(spark, folder))

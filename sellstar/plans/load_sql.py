@@ -1,6 +1,6 @@
 """Reference SQL for the jobs that follow loads, in the DuckDB dialect."""
 
-from sellstar.plans.reference_sql import WS
+from sellstar.plans.reference_sql import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, DIM_SELLERS_SQL, FACT_ORDERS_SQL, WS
 
 INCREMENTAL_FACT_REFRESH_SQL = f"""
 WITH f AS (
@@ -31,3 +31,26 @@ QUARANTINE_REJECTED_ROWS_SQL = "\nUNION ALL\n".join(
     for table, *rules in _FILLED
     for rule in rules
 )
+
+
+def _checked_months(facts: str) -> str:
+    """Rows, failed rows and revenue of each purchase month of a fact."""
+    return f"""
+    SELECT date_key[1:4] || '-' || date_key[5:6] AS month, count(*) AS n, sum(total_sale_amount) AS revenue,
+      count(*) FILTER (order_item_sk IS NULL OR copies > 1 OR customer_key NOT IN (SELECT customer_key FROM ({DIM_CUSTOMERS_SQL}) x)
+        OR product_key NOT IN (SELECT product_key FROM ({DIM_PRODUCTS_SQL}) x) OR seller_key NOT IN (SELECT seller_key FROM ({DIM_SELLERS_SQL}) x)
+        OR date_key NOT BETWEEN '20160101' AND '20181231' OR price <= 0 OR total_sale_amount <= 0 OR freight_value < 0) AS failed
+    FROM (SELECT *, count(*) OVER (PARTITION BY order_item_sk) AS copies FROM ({facts}) f) g GROUP BY 1"""
+
+
+_EARLY_FACT_SQL = FACT_ORDERS_SQL
+for _table in ("raw_orders", "raw_order_items"):
+    _EARLY_FACT_SQL = _EARLY_FACT_SQL.replace(f"FROM {_table}\n", f"FROM (SELECT * FROM {_table} WHERE _loaded_at < TIMESTAMP '2018-01-01') landed\n")
+
+PUBLISH_CHECKED_SALES_SQL = f"""
+WITH early AS ({_checked_months(_EARLY_FACT_SQL)}), late AS ({_checked_months(FACT_ORDERS_SQL)})
+SELECT l.month, l.n AS fact_rows, l.failed AS failed_rows, l.failed * 10 <= l.n AS passed,
+  CASE WHEN l.failed * 10 <= l.n THEN l.n WHEN e.failed * 10 <= e.n THEN e.n ELSE 0 END AS published_rows,
+  coalesce(CASE WHEN l.failed * 10 <= l.n THEN l.revenue WHEN e.failed * 10 <= e.n THEN e.revenue END, 0)::DECIMAL(28,2) AS published_revenue
+FROM late l LEFT JOIN early e USING (month)
+"""

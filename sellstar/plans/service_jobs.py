@@ -1,12 +1,13 @@
-"""Delivery, seller, review, cohort, basket and intake reports over a raw folder."""
+"""Delivery, seller, review, region, cohort, basket and intake reports over a raw folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellstar.operators import baskets, landing, marts, periods, repeat_buyers, service
+from sellstar.operators import baskets, landing, marts, periods, places, purchase_traits, repeat_buyers, review_words, service
 from sellstar.operators.staging import parse_order_items, parse_orders
 from sellstar.plans.model_jobs import models
+from sellstar.sources.raw import table_path
 
 
 def delivery_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,3 +57,32 @@ def repeat_buyer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each person is to buy again, judged by the first purchase."""
     m = models(spark, base_dir)
     return repeat_buyers.repeat_buyer_scores(repeat_buyers.first_purchases(m.fact_orders, m.dim_customers, m.stg_payments, m.dim_products))
+
+
+def repeat_purchase_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traits of the first purchase that go with buying again."""
+    m = models(spark, base_dir)
+    traits = purchase_traits.order_traits(m.stg_orders, m.stg_order_items, m.stg_payments, m.stg_reviews, m.dim_products)
+    return purchase_traits.repeat_purchase_drivers(m.fact_orders, m.dim_customers, traits)
+
+
+def complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that set bad reviews apart, to learn what keeps customers from buying again."""
+    return review_words.complaint_words(models(spark, base_dir).stg_reviews)
+
+
+def _positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.prefix_positions(spark.read.schema(places.LOCATED).parquet(table_path(base_dir, "raw_geolocation"))).checkpoint()
+
+
+def delivery_delay_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days to delivery and delay per square of one degree, finer than the customer's state."""
+    m = models(spark, base_dir)
+    return places.delivery_delay_by_region(m.stg_orders, m.stg_customers, _positions(spark, base_dir))
+
+
+def freight_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How freight and delivery time grow with the distance between seller and customer."""
+    m = models(spark, base_dir)
+    facts = marts.fact_orders(m.stg_order_items, m.stg_orders, "order_purchase_timestamp", "order_delivered_customer_date")
+    return places.freight_by_distance(facts, m.stg_customers, m.stg_sellers, _positions(spark, base_dir))

@@ -5,8 +5,11 @@ from sellstar.plans.reference_sql import (
     DIM_PRODUCTS_SQL,
     FACT_ORDERS_SQL,
     STG_ORDER_ITEMS_SQL,
+    STG_CUSTOMERS_SQL,
     STG_ORDERS_SQL,
+    STG_PAYMENTS_SQL,
     STG_REVIEWS_SQL,
+    STG_SELLERS_SQL,
     WS,
 )
 
@@ -123,3 +126,70 @@ k AS (SELECT order_id, MIN(t) AS t FROM v GROUP BY 1)
 SELECT i.order_id, i.order_item_id, i.t AS item_loaded_at, v.status AS order_status, v.t AS version_loaded_at, k.t AS order_known_at
 FROM i ASOF LEFT JOIN v ON i.order_id = v.order_id AND i.t >= v.t LEFT JOIN k ON i.order_id = k.order_id
 """
+
+REPEAT_PURCHASE_DRIVERS_SQL = f"""
+WITH f AS (SELECT DISTINCT customer_unique_id AS p, order_key AS o, date_key AS d FROM ({FACT_ORDERS_SQL}) x JOIN ({DIM_CUSTOMERS_SQL}) y USING (customer_key)),
+persons AS (SELECT p, min(d) AS d, max(d) > min(d) AS again FROM f GROUP BY 1),
+firsts AS (SELECT p, o, again FROM f JOIN persons USING (p, d)),
+v AS (
+  SELECT order_id AS o, 'category' AS trait, category_name AS value FROM ({STG_ORDER_ITEMS_SQL}) i JOIN ({DIM_PRODUCTS_SQL}) x ON product_id = product_key
+  UNION ALL SELECT order_id, 'seller', seller_id FROM ({STG_ORDER_ITEMS_SQL}) i
+  UNION ALL SELECT order_id, 'payment_type', payment_type FROM ({STG_PAYMENTS_SQL}) x
+  UNION ALL SELECT order_id, 'review_score', review_score::VARCHAR FROM ({STG_REVIEWS_SQL}) x WHERE review_score BETWEEN 1 AND 5
+  UNION ALL SELECT order_id, 'late', 'yes' FROM ({STG_ORDERS_SQL}) x WHERE order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE),
+known AS (SELECT DISTINCT trait, value, p, again FROM firsts JOIN v USING (o) WHERE value IS NOT NULL),
+every AS (
+  SELECT * FROM known
+  UNION ALL SELECT t.trait, CASE t.trait WHEN 'late' THEN 'no' END, p, again
+  FROM persons CROSS JOIN (SELECT unnest(['category', 'seller', 'payment_type', 'review_score', 'late']) AS trait) t
+  WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.trait = t.trait AND k.p = persons.p))
+SELECT trait, value, count(*) AS persons, count(*) FILTER (again) AS repeat_persons, count(*) FILTER (again) / count(*) AS repeat_rate,
+  count(*) FILTER (again) / count(*) / nullif((SELECT avg(again::INT) FROM persons), 0) AS lift
+FROM every GROUP BY 1, 2
+"""
+
+COMPLAINT_WORDS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT review_id, order_id, review_score AS score, review_comment_message AS message FROM ({STG_REVIEWS_SQL}) x
+  WHERE review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL),
+w AS (SELECT score, unnest(list_distinct(list_transform(regexp_extract_all(message, '\\p{{L}}[\\p{{L}}\\p{{M}}]*'), lambda w: nfc_normalize(lower(w))))) AS word FROM r)
+SELECT word, count(*) AS reviews, count(*) FILTER (score <= 2) AS low_reviews, count(*) FILTER (score <= 2) / count(*) AS low_share,
+  count(*) FILTER (score <= 2) / count(*) / nullif((SELECT avg((score <= 2)::INT) FROM r), 0) AS lift
+FROM w GROUP BY 1
+"""
+
+_POSITIONS_SQL = """
+SELECT zip, median(lat) AS lat, median(lng) AS lng FROM (
+  SELECT DISTINCT try_cast(geolocation_zip_code_prefix AS BIGINT) AS zip, geolocation_lat AS lat, geolocation_lng AS lng FROM raw_geolocation
+  WHERE geolocation_lat BETWEEN -90 AND 90 AND geolocation_lng BETWEEN -180 AND 180)
+GROUP BY 1
+"""
+_CUSTOMER_POSITIONS_SQL = f"""
+SELECT customer_id, lat, lng FROM (SELECT customer_id, min(customer_zip_code_prefix) AS zip FROM ({STG_CUSTOMERS_SQL}) x GROUP BY 1) c
+JOIN ({_POSITIONS_SQL}) p USING (zip)
+"""
+
+DELIVERY_DELAY_BY_REGION_SQL = f"""
+WITH o AS (
+  SELECT order_id, customer_id, min(order_purchase_timestamp)::DATE AS b,
+    max(order_delivered_customer_date)::DATE AS d, max(order_estimated_delivery_date)::DATE AS e
+  FROM ({STG_ORDERS_SQL}) s GROUP BY ALL HAVING d IS NOT NULL)
+SELECT floor(lat)::INT AS region_lat, floor(lng)::INT AS region_lng, count(*) AS delivered_orders, avg(d - b) AS mean_days,
+  avg(d - e) AS mean_delay_days, count(*) FILTER (d > e) / count(*) AS late_share
+FROM o LEFT JOIN ({_CUSTOMER_POSITIONS_SQL}) c USING (customer_id) GROUP BY 1, 2
+"""
+
+FREIGHT_BY_DISTANCE_SQL = f"""
+WITH f AS (
+  SELECT i.freight_value AS freight, i.price + i.freight_value AS total, i.seller_id, o.customer_id,
+    o.order_delivered_customer_date::DATE - o.order_purchase_timestamp::DATE AS days
+  FROM ({STG_ORDER_ITEMS_SQL}) i JOIN ({STG_ORDERS_SQL}) o USING (order_id)),
+s AS (SELECT seller_id, lat, lng FROM ({STG_SELLERS_SQL}) x JOIN ({_POSITIONS_SQL}) p ON try_cast(seller_zip_code_prefix AS BIGINT) = zip),
+d AS (
+  SELECT f.*, 2 * 6371 * asin(sqrt(least(1, sin(radians(s.lat - c.lat) / 2) ** 2
+    + cos(radians(c.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - c.lng) / 2) ** 2))) AS km
+  FROM f LEFT JOIN ({_CUSTOMER_POSITIONS_SQL}) c USING (customer_id) LEFT JOIN s USING (seller_id))
+SELECT (100 * floor(km / 100))::INT AS from_km, count(*) AS item_lines, avg(freight) AS mean_freight,
+  (sum(freight) FILTER (total IS NOT NULL))::DOUBLE / nullif(sum(total), 0)::DOUBLE AS freight_share, avg(days) AS mean_days
+FROM d GROUP BY 1
+"""

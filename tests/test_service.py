@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 REPORTS = [
     "delivery_delay_report", "seller_performance", "review_score_summary", "cohort_retention",
     "sales_by_period", "hourly_order_monitor", "products_bought_together", "order_status_at_landing",
+    "repeat_purchase_drivers", "complaint_words", "delivery_delay_by_region", "freight_by_distance",
 ]
 
 
