@@ -11,10 +11,12 @@ places past either end of the stretch fall out, and the words left are compared.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,62 +66,75 @@ def shingle_keys(windows) -> dict[int, np.ndarray]:
     return {size: np.unique(runs(word_keys(lowered_words(pa.array(sorted(own)))), size)[:: size]) for size, own in texts.items()}
 
 
-def stretches(docs: DataFrame, blocks: list) -> DataFrame:
-    """All columns but text, n_words and, by block, the stretches of each text that consist of the block's shingles."""
-
-    def search(number):
-        def searched(batches):
-            wanted = shingle_keys(blocks[number].value)
-            marks = {}
-            for size, keys in wanted.items():
-                marks[size] = np.zeros(1 << 22, bool)
-                marks[size][keys >> np.uint64(42)] = True
-            for batch in (part for whole in batches for part in slices(whole)):
-                found = lowered_words(batch["text"])
-                keys = word_keys(found)
-                start, end = [], []
-                for size, own in wanted.items():
-                    rolled = runs(keys, size)
-                    at = np.flatnonzero(marks[size][rolled >> np.uint64(42)] & room(found.first, size))
-                    at = at[np.isin(rolled[at], own)]
-                    start.append(at)
-                    end.append(at + size)
-                inside = covered(np.concatenate(start), np.concatenate(end), len(keys)) if start else np.zeros(len(keys), bool)
-                parts = words(inside.view(np.uint8), found.first, np.arange(256) == 1)
-                rows = [
-                    [{"start": a - low, "words": strings(found, a, b)} for a, b in zip(parts.start[i:j].tolist(), parts.end[i:j].tolist(), strict=True)]
-                    for low, i, j in zip(found.first.tolist(), parts.first.tolist(), parts.first[1:].tolist(), strict=False)
-                ]
-                new = pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "words": pa.list_(pa.string())})))
-                old = batch["stretches"].to_pylist() if number else [[] for _ in rows]
-                new = pa.array([[*o, n] for o, n in zip(old, new.to_pylist(), strict=True)], pa.list_(new.type))
-                counts = pa.array(np.diff(found.first), pa.int64())
-                yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, counts, new], [*kept, "n_words", "stretches"])
-
-        return searched
-
-    docs = docs.drop("n_words", "stretches", "found")
-    kept = docs.columns
-    schema = StructType([*docs.schema, *StructType.fromDDL(f"n_words long, stretches array<{STRETCHES}>")])
-    for number in range(len(blocks)):
-        docs = docs.mapInArrow(search(number), schema)
-    return docs.drop("text")
+def stretches(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """All columns but text, n_words and the stretches of each text that consist of wanted shingles, given as keys by size."""
+
+    def searched(batches):
+        marks = {}
+        for size, keys in wanted.value.items():
+            marks[size] = np.zeros(1 << 22, bool)
+            marks[size][keys >> np.uint64(42)] = True
+        for batch in (part for whole in batches for part in slices(whole)):
+            found = lowered_words(batch["text"])
+            keys = word_keys(found)
+            start, end = [], []
+            for size, own in wanted.value.items():
+                rolled = runs(keys, size)
+                at = np.flatnonzero(marks[size][rolled >> np.uint64(42)] & room(found.first, size))
+                at = at[np.isin(rolled[at], own)]
+                start.append(at)
+                end.append(at + size)
+            inside = covered(np.concatenate(start), np.concatenate(end), len(keys)) if start else np.zeros(len(keys), bool)
+            parts = words(inside.view(np.uint8), found.first, np.arange(256) == 1)
+            rows = [
+                [{"start": a - low, "words": strings(found, a, b)} for a, b in zip(parts.start[i:j].tolist(), parts.end[i:j].tolist(), strict=True)]
+                for low, i, j in zip(found.first.tolist(), parts.first.tolist(), parts.first[1:].tolist(), strict=False)
+            ]
+            new = pa.array(rows, pa.list_(pa.struct({"start": pa.int32(), "words": pa.list_(pa.string())})))
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(np.diff(found.first), pa.int64()), new], [*kept, "n_words", "stretches"])
+
+    kept = [c for c in docs.columns if c != "text"]
+    return docs.mapInArrow(searched, StructType([*docs.drop("text").schema, *StructType.fromDDL(f"n_words long, stretches {STRETCHES}")]))
 
 
 def rarity(near: DataFrame) -> DataFrame:
-    """How often each shingle occurs in all documents: columns block, shingle and n."""
+    """How often each shingle occurs in all texts: columns shingle and n. Copies of a text count as often as they occur."""
 
     def counted(batches):
-        n = Counter()
         for batch in batches:
-            for row in batch["stretches"].to_pylist():
-                for number, parts in enumerate(row):
-                    for part in parts:
-                        for size in range(1, SHINGLE + 1):
-                            n.update((number, s) for s in shingles(part["words"], size))
-        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in n], kind) for i, kind in enumerate((pa.int32(), pa.string()))] + [pa.array(n.values(), pa.int64())], ["block", "shingle", "n"])
+            n = Counter()
+            for row, copies in zip(batch["stretches"].to_pylist(), batch["copies"].to_pylist(), strict=True):
+                for part in row:
+                    for size in range(1, SHINGLE + 1):
+                        for shingle in shingles(part["words"], size):
+                            n[shingle] += copies
+            yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64())], ["shingle", "n"])
+
+    return near.select("stretches", "copies").mapInArrow(counted, "shingle string, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+
+
+def rarest_shingles(windows: dict[tuple[str, ...], set[str]], often: dict[str, int]) -> dict[str, list]:
+    """By shingle, the windows it is the rarest one of, with its place there; windows lacking a shingle in all texts are left out."""
+    index = defaultdict(list)
+    for window, owners in windows.items():
+        parts = shingles(window, min(SHINGLE, len(window)))
+        n = [often.get(s, 0) for s in parts]
+        if min(n):
+            rarest = n.index(min(n))
+            index[parts[rarest]].append((rarest, list(window), sorted(owners) or [None]))
+    return dict(index)
+
+
+def verified(near: DataFrame, index: Broadcast) -> DataFrame:
+    """Column key of `near`, and `found`: the windows that stand in its stretches."""
+
+    def looked_up(batches):
+        for batch in batches:
+            rows = [[found for part in row for found in occurrences(part, index.value)] for row in batch["stretches"].to_pylist()]
+            kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item": pa.string()}))
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(rows, kind)], ["key", "found"])
 
-    return near.select("stretches").mapInArrow(counted, "block int, shingle string, n long").groupBy("block", "shingle").agg(F.sum("n").alias("n"))
+    return near.select("key", "stretches").mapInArrow(looked_up, f"key string, found {FOUND}")
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -129,41 +144,39 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     item of fewer than ten words is one window. `found` has the first word, the
     end and the item of each occurrence. Texts and items that are null or have no
     words match nothing; repeated items count once. One row comes back per row of
-    `docs`.
+    `docs`; columns of its own named n_words or found are replaced.
+
+    Items are looked up block by block. A block's result is stored before the next
+    one is read, so driver and executors hold one block at a time, however many there
+    are. A block has about BLOCK_BYTES of text, and more only if one item is longer.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // BLOCK_BYTES) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    blocks = [spark.sparkContext.broadcast(dict(item_windows(items.where(block == i).toPandas()))) for i in range(n_blocks)]
-    near = stretches(docs, blocks).checkpoint()
-    # Only shingles of the blocks occur here, so this is no larger than they are.
-    often = {(r.block, r.shingle): r.n for r in rarity(near.where("exists(stretches, s -> size(s) > 0)")).toLocalIterator()}
-
-    prefixes = []
-    for number, windows in enumerate(blocks):
-        index = defaultdict(list)
-        for window, owners in windows.value.items():
-            parts = shingles(window, min(SHINGLE, len(window)))
-            n = [often.get((number, s), 0) for s in parts]
-            if min(n):
-                rarest = n.index(min(n))
-                index[parts[rarest]].append((rarest, list(window), sorted(owners) or [None]))
-        prefixes.append(dict(index))
-    prefixes = spark.sparkContext.broadcast(prefixes)
-
-    def verified(batches):
-        for batch in batches:
-            rows = [
-                [found for parts, index in zip(row, prefixes.value, strict=True) for part in parts for found in occurrences(part, index)]
-                for row in batch["stretches"].to_pylist()
-            ]
-            kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item": pa.string()}))
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(rows, kind)], [*kept, "found"])
 
-    kept = near.drop("stretches").columns
-    return near.mapInArrow(verified, StructType([*near.drop("stretches").schema, *StructType.fromDDL(f"found {FOUND}")]))
+    # What stands in a text depends on nothing else, so copies share one row of results.
+    rows = docs.drop("n_words", "found").withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"}).withColumn("key", F.md5("text"))
+    counted, hits = None, []
+    for number in range(n_blocks):
+        windows = item_windows(items.where(block == number).toPandas())
+        wanted = spark.sparkContext.broadcast(shingle_keys(windows))
+        near = stretches(rows if counted is None else rows.select("key", "text"), wanted).checkpoint()
+        if counted is None:
+            counted = near.drop("stretches")
+        near = near.where("size(stretches) > 0").groupBy("key").agg(F.first("stretches").alias("stretches"), F.count("*").alias("copies")).checkpoint()
+        # Only shingles of the block occur here, so this is no larger than the block.
+        often = {r.shingle: r.n for r in rarity(near).toLocalIterator()}
+        index = spark.sparkContext.broadcast(rarest_shingles(windows, often))
+        hits.append(verified(near, index).where("size(found) > 0").checkpoint())
+        wanted.destroy()
+        index.destroy()
+
+    # At most one row for each block and text.
+    found = reduce(DataFrame.unionByName, hits).groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    result = counted.join(found, "key", "left").withColumn("found", F.coalesce("found", F.array().cast(FOUND)))
+    return result.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns if c not in ("text", "n_words", "found")], "n_words", "found")
 
 
 def occurrences(part: dict, index: dict) -> list[dict]:
