@@ -28,6 +28,8 @@ WINDOW = 10
 SHINGLE = 5
 # Benchmark text is looked up in blocks of about so many bytes, each small enough to send to every task.
 BLOCK_BYTES = 4 << 20
+# Copies of one text are dealt into so many parts by their ids, as a third of all documents may be copies.
+PARTS = 64
 
 STRETCHES = "array<struct<start: int, words: array<string>>>"
 FOUND = "array<struct<start: int, end: int, item: string>>"
@@ -140,7 +142,7 @@ def verified(near: DataFrame, index: Broadcast) -> DataFrame:
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """All columns of `docs` but text, and n_words and `found`: where windows of benchmark items stand.
 
-    `items` has item_id and text. Words are compared without regard to case. An
+    `docs` has doc_id and text, `items` item_id and text. Words are compared without regard to case. An
     item of fewer than ten words is one window. `found` has the first word, the
     end and the item of each occurrence. Texts and items that are null or have no
     words match nothing; repeated items count once. One row comes back per row of
@@ -156,8 +158,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     n_blocks = -(-size // BLOCK_BYTES) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
-    # What stands in a text depends on nothing else, so copies share one row of results.
-    rows = docs.drop("n_words", "found").withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"}).withColumn("key", F.md5("text"))
+    # What stands in a text depends on nothing else, so copies in one part share a row of results.
+    part = F.pmod(F.xxhash64("own_doc_id"), F.lit(PARTS)).cast("string")
+    rows = docs.drop("n_words", "found").withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"}).withColumn("key", F.concat(F.md5("text"), part))
     counted, hits = None, []
     for number in range(n_blocks):
         windows = item_windows(items.where(block == number).toPandas())
@@ -173,7 +176,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         wanted.destroy()
         index.destroy()
 
-    # At most one row for each block and text.
+    # At most one row for each block and key.
     found = reduce(DataFrame.unionByName, hits).groupBy("key").agg(F.flatten(F.collect_list("found")).alias("found"))
     result = counted.join(found, "key", "left").withColumn("found", F.coalesce("found", F.array().cast(FOUND)))
     return result.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns if c not in ("text", "n_words", "found")], "n_words", "found")
