@@ -29,11 +29,14 @@ def load_new_files(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Append every CSV file under ``source_dir`` not loaded before to the
     Parquet table at ``target_dir``; return the whole loaded table.
 
-    Files count whatever their date, and a malformed row stops the load."""
+    Files count whatever their date, and a malformed row stops the load. Set
+    ``multi_line`` for extracts whose texts have line breaks, such as reviews;
+    each of their files is then read by one task, while others are split."""
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
@@ -44,7 +47,7 @@ def load_new_files(
         .option("timestampFormat", LOADED_AT_FORMAT)
         .option("recursiveFileLookup", True)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
