@@ -3,8 +3,10 @@
 Every window of 200 bytes is assigned to its smallest 16-byte gram, so equal
 windows have equal anchors, wherever they stand. Neighbouring windows with one
 anchor make a segment. One exchange counts equal segments: a repeated segment is
-settled. Where a unique one shares its anchor with others, one copy of each of
-them goes into an index: the Burrows-Wheeler transform of the segments, held as
+settled. A unique one can hold a window of another only where the longer half of
+what surrounds the anchor in that window is the same in both. One copy of each
+segment with such a half in common goes into an index, so that a common phrase
+alone sends nothing: the Burrows-Wheeler transform of the segments, held as
 runs, with match lengths sampled at the ends of runs. Going through the text from
 sample to sample gives each place's longest match with any other place. Where very
 many segments share an anchor, as at the edge of a common header, keys of their
@@ -51,8 +53,8 @@ def least(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - size)], values[n - size :]) if n > size else values
 
 
-def segments(data: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end and anchor key of runs of windows with one anchor."""
+def segments(data: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end, anchor key and place of the anchor of runs of windows with one anchor."""
     parts = []
     long = np.flatnonzero(np.diff(texts) >= window)
     for low, high in zip(texts[long].tolist(), texts[long + 1].tolist(), strict=True):
@@ -60,12 +62,31 @@ def segments(data: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarr
         ranked = (keys & ~np.uint64(0xFFFFFFFF)) | np.arange(len(keys), dtype=np.uint64)
         anchor = (least(ranked, window - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        parts.append((first + low, np.append(first[1:], len(anchor)) - 1 + window + low, keys[anchor[first]]))
+        parts.append((first + low, np.append(first[1:], len(anchor)) - 1 + window + low, keys[anchor[first]], anchor[first] + low))
     if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
+def halves(data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each segment's anchor with half a window's other bytes before it, and after it; 0 where the segment has fewer.
+
+    Every window holds one of the two, so segments with a window in common have the same key on one side.
+    """
+    half = (window - GRAM + 1) // 2
+    before, after = np.zeros(len(at), np.uint32), np.zeros(len(at), np.uint32)
+    for keys, low, high in ((before, at - half, at + GRAM), (after, at, at + GRAM + half)):
+        full = (low >= start) & (high <= end)
+        keys[full] = np.maximum(keys_of(data, low[full], high[full]).astype(np.uint32), 1)
+    return before, after
+
+
+def in_common(group: np.ndarray, half: np.ndarray, unsettled: np.ndarray) -> np.ndarray:
+    """Marks segments whose half another one of their group has too, where one of these is unsettled."""
+    _, which, n = np.unique(group.astype(np.uint64) << np.uint64(32) | half, return_inverse=True, return_counts=True)
+    return (half > 0) & (n > 1)[which] & (np.bincount(which, unsettled, len(n)) > 0)[which]
+
+
 def heads(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each place on as one big-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -131,33 +152,34 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     buckets = bucketed(docs)
     shards = buckets.shards(buckets.size / 90)
     cells = max(12, buckets.size // CELL_BYTES)
-    asked = "shard int, bucket int, anchors binary, keys binary, twice binary"
+    asked = "shard int, bucket int, anchors binary, before binary, after binary, keys binary, twice binary"
     told = "bucket int, part int, codes binary"
     sent = "cell int, bucket int, start binary, size binary, text binary, index binary, kind string"
     found = "bucket int, start binary, size binary"
 
     def distinct(rows):
         data, texts = flat(rows["text"])
-        start, end, anchor = segments(data, texts, window)
+        start, end, anchor, at = segments(data, texts, window)
         keys = keys_of(data, start, end)
         one, again = firsts(keys)
         order, cuts = deal(anchor[one], shards)
-        return data, texts, start, end, anchor, keys, np.isin(keys, keys[again]), one[order], cuts
+        return data, at, start, end, anchor, keys, np.isin(keys, keys[again]), one[order], cuts
 
     def ask(key, rows):
-        *_, anchor, keys, twice, one, cuts = distinct(in_order(rows))
+        data, at, start, end, anchor, keys, twice, one, cuts = distinct(in_order(rows))
+        before, after = halves(data, start, end, at, window)
         spans = [(i, one[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
         return table(asked, [
             [i for i, _ in spans], [key[0].as_py()] * len(spans), [pack(anchor[o].astype(np.uint32)) for _, o in spans],
-            [pack(keys[o]) for _, o in spans], [twice[o].tobytes() for _, o in spans],
+            [pack(before[o]) for _, o in spans], [pack(after[o]) for _, o in spans], [pack(keys[o]) for _, o in spans], [twice[o].tobytes() for _, o in spans],
         ])
 
     def count(key, rows):
-        """Code 1: the segment repeats. Code 2: send its text, to be held against others of its anchor. Code 4: send keys of its windows for that."""
+        """Code 1: the segment repeats. Code 2: send its text, to be held against others with half a window in common. Code 4: send keys of its windows for that."""
         keys = [unpack(k.as_py(), np.uint64) for k in rows["keys"]]
         size = np.cumsum([len(k) for k in keys])
         joined = np.concatenate(keys)
-        anchor = np.concatenate([unpack(a.as_py(), np.uint32) for a in rows["anchors"]])
+        anchor, before, after = (np.concatenate([unpack(a.as_py(), np.uint32) for a in rows[c]]) for c in ("anchors", "before", "after"))
         twice = np.concatenate([np.frombuffer(t.as_py(), bool) for t in rows["twice"]])
         order = np.lexsort((joined, anchor))
         ranked, group = joined[order], anchor[order]
@@ -166,11 +188,13 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         heads = np.flatnonzero(new)
         n = np.diff(np.append(heads, len(order)))
         repeats = (n > 1) | np.logical_or.reduceat(twice[order], heads)
-        _, which, others = np.unique(group[heads], return_inverse=True, return_counts=True)
-        unsettled = np.bincount(which, ~repeats, len(others)) > 0
+        each = order[heads]
+        wanted = in_common(anchor[each], before[each], ~repeats) | in_common(anchor[each], after[each], ~repeats)
+        _, which = np.unique(anchor[each], return_inverse=True)
+        many = np.bincount(which, wanted)[which] > LARGE
         codes = np.zeros(len(order), np.uint8)
         codes[order] = np.repeat(repeats, n)
-        codes[order[heads]] += np.where(unsettled & (others > 1), np.where(others > LARGE, 4, 2), 0).astype(np.uint8)[which]
+        codes[each] += np.where(wanted, np.where(many, 4, 2), 0).astype(np.uint8)
         return table(told, [rows["bucket"].to_pylist(), [key[0].as_py()] * len(keys), [c.tobytes() for c in np.split(codes, size[:-1])]])
 
     def send(key, rows, answers):

@@ -57,6 +57,26 @@ def test_a_common_header_is_not_indexed_in_one_place(spark, monkeypatch):
             assert [tuple(c) for c in row.cut] == [(twice[0], twice[-1] + 200)]
 
 
+def test_a_common_phrase_alone_is_not_indexed(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    phrases = [letters(60) for _ in range(5)]
+    texts = [letters(150) + phrases[i % 5] + letters(150) for i in range(100)]
+    # One string of 230 bytes stands in two texts, at unlike places.
+    shared = letters(230)
+    texts += [letters(40) + shared + letters(90), letters(170) + shared + letters(10)]
+    index = repeated_strings.longest_matches
+
+    def small_index(data, depth):
+        assert len(data) < 3_000
+        return index(data, depth)
+
+    monkeypatch.setattr(repeated_strings, "longest_matches", small_index)
+    found = repeated_strings.repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    cut = {r.doc_id: [r.text[c.start : c.end] for c in r.cut] for r in found if r.cut}
+    assert cut.keys() == {100, 101} and all(len(c) == 1 and shared in c[0] for c in cut.values())
+
+
 def test_longest_matches():
     data = np.frombuffer(b"banana\xffcabana\xffxyz\xff", np.uint8)
     text = data.tobytes()
