@@ -1,9 +1,10 @@
 """A stored sales fact that grows with what lands, load by load.
 
 A load is what landed in one calendar month of ``_loaded_at``. A fact row lands with
-the later of its item line and its order version, so each load joins only its new
-rows with what landed before. Its rows go into a folder of their own below each
-purchase month they belong to; no other month is touched.
+the later of its item line and its order version. Item lines and orders are joined
+once for all loads that are due, and the rows found are set aside by load, so that
+many loads cost no more than one. Each load's rows then go into a folder of their own
+below each purchase month they belong to; no other month is touched.
 
 A ledger names the run that holds each finished load, and readers see only runs in
 the ledger. A run that stops part-way is therefore never seen and is simply done
@@ -66,15 +67,19 @@ def landed_loads(raw_orders: DataFrame, raw_order_items: DataFrame) -> list[Row]
     return both.groupBy("load").agg(*sums, F.sum("digest").cast("decimal(38,0)").alias("digest")).orderBy("load").collect()
 
 
-def new_facts(raw_orders: DataFrame, raw_order_items: DataFrame, load: str) -> DataFrame:
-    """Fact rows that land with this load: their item line or their order is new, the other one may be older."""
-    first = F.to_timestamp(F.lit(f"{load}-01"))
-    after = F.add_months(F.lit(f"{load}-01").cast("date"), 1).cast("timestamp")
-    orders, items = parse_orders(raw_orders, keep_loaded_at=True), parse_order_items(raw_order_items, keep_loaded_at=True)
-    now = (F.col("_loaded_at") >= first) & (F.col("_loaded_at") < after)
-    drop = lambda rows, when: rows.where(when).drop("_loaded_at")
-    facts = fact_orders(drop(items, now), drop(orders, F.col("_loaded_at") < after))
-    return facts.unionByName(fact_orders(drop(items, F.col("_loaded_at") < first), drop(orders, now)))
+def facts_by_load(raw_orders: DataFrame, raw_order_items: DataFrame, first: str) -> DataFrame:
+    """Fact rows that land with the load ``first`` or a later one, with their purchase ``month`` and ``load``."""
+    orders = parse_orders(raw_orders, keep_loaded_at=True).withColumnRenamed("_loaded_at", "order_landed")
+    items = parse_order_items(raw_order_items, keep_loaded_at=True).withColumnRenamed("_loaded_at", "item_landed")
+    facts = fact_orders(items, orders, "item_landed", "order_landed")
+    month = F.date_format(F.to_date("date_key", "yyyyMMdd"), MONTH)
+    facts = facts.withColumns({"month": F.coalesce(month, F.lit(NO_MONTH)), "load": load_of(F.greatest("item_landed", "order_landed"))})
+    return facts.drop("item_landed", "order_landed").where(F.col("load") >= first)
+
+
+def new_facts(waiting: DataFrame, run: str, load: str) -> DataFrame:
+    """Fact rows that land with this load, marked with its run: their item line or their order is new, the other one may be older."""
+    return waiting.where(F.col("load") == load).drop("load").withColumn("run", F.lit(run))
 
 
 def refresh(raw_orders: DataFrame, raw_order_items: DataFrame, folder: str) -> list[str]:
@@ -86,16 +91,21 @@ def refresh(raw_orders: DataFrame, raw_order_items: DataFrame, folder: str) -> l
     if first == len(loads) < len(done):
         # The newest loads are gone; running the one before again voids them.
         first = max(0, first - 1)
+    if first == len(loads):
+        return []
+    schema, aside = f"{FACT}, month string, load string", f"{folder}/waiting/{uuid.uuid4().hex}"
+    # Months of one load differ much in size.
+    facts = facts_by_load(raw_orders, raw_order_items, loads[first].load).hint("rebalance", "load", "month")
+    facts.write.partitionBy("load").parquet(aside)
+    waiting = spark.read.schema(schema).parquet(aside)
     number = max((e.number for e in done), default=0)
     for number, load in enumerate(loads[first:], number + 1):
         run = f"{load.load}-{uuid.uuid4().hex}"
-        month = F.date_format(F.to_date("date_key", "yyyyMMdd"), MONTH)
-        facts = new_facts(raw_orders, raw_order_items, load.load)
-        facts = facts.withColumns({"month": F.coalesce(month, F.lit(NO_MONTH)), "run": F.lit(run)})
-        # Months of one load differ much in size.
-        facts.hint("rebalance", "month").write.mode("append").partitionBy("month", "run").parquet(f"{folder}/fact")
+        new_facts(waiting, run, load.load).write.mode("append").partitionBy("month", "run").parquet(f"{folder}/fact")
         entry = [(number, load.load, run, load.orders, load.lines, load.digest)]
         spark.createDataFrame(entry, LEDGER).coalesce(1).write.mode("append").parquet(f"{folder}/ledger")
+    # All rows are in the fact now; this frees the space of those set aside.
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(aside)
     return [load.load for load in loads[first:]]
 
 

@@ -85,6 +85,15 @@ def test_changed_and_withdrawn_loads_are_run_again(spark, tmp_path):
     assert_rebuilt(spark, raw, folder)
 
 
+def test_many_loads_take_one_join(spark, tmp_path, monkeypatch):
+    joins = []
+    monkeypatch.setattr(fact_store, "fact_orders", lambda *args: joins.append(args) or fact_orders(*args))
+    raw = tables(spark, 5)
+    assert len(fact_store.refresh(*raw, str(tmp_path))) == 4
+    assert len(joins) == 1
+    assert_rebuilt(spark, raw, str(tmp_path))
+
+
 def test_refresh_report_matches_sql(spark, sf0001, duck0001):
     report = load_jobs.incremental_fact_refresh(spark, sf0001)
     assert_same_rows(report, duck0001, load_sql.INCREMENTAL_FACT_REFRESH_SQL)
