@@ -14,7 +14,6 @@ from collections import Counter, defaultdict
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +43,11 @@ def strings(found, low: int, high: int) -> list[str]:
     return [found.data[a:b].tobytes().decode() for a, b in zip(found.start[low:high].tolist(), found.end[low:high].tolist(), strict=True)]
 
 
-def item_windows(items: pd.DataFrame) -> dict[tuple[str, ...], set[str]]:
+def item_windows(items: pa.Table) -> dict[tuple[str, ...], set[str]]:
     """Each window's words, and the ids of the items that hold it (none for a null id)."""
     out = defaultdict(set)
-    found = lowered_words(pa.array(items["text"], pa.string()))
-    for item, low, high in zip(items["item_id"], found.first.tolist(), found.first[1:].tolist(), strict=False):
+    found = lowered_words(items["text"])
+    for item, low, high in zip(items["item_id"].to_pylist(), found.first.tolist(), found.first[1:].tolist(), strict=False):
         text = strings(found, low, high)
         for i in range(max(1, len(text) - WINDOW + 1)) if text else ():
             out[tuple(text[i : i + WINDOW])] |= set() if item is None else {item}
@@ -163,7 +162,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     rows = docs.drop("n_words", "found").withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"}).withColumn("key", F.concat(F.md5("text"), part))
     counted, hits = None, []
     for number in range(n_blocks):
-        windows = item_windows(items.where(block == number).toPandas())
+        windows = item_windows(items.where(block == number).toArrow())
         wanted = spark.sparkContext.broadcast(shingle_keys(windows))
         near = stretches(rows if counted is None else rows.select("key", "text"), wanted).checkpoint()
         if counted is None:
